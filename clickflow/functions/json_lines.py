@@ -17,8 +17,10 @@ pandas UDF over accepted lines only.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,3 +126,8 @@ def member_texts(line: Column, names: list[str]) -> Column:
         return pd.DataFrame(rows, columns=names, dtype=object)
 
     return decode(stripped(line))
+
+
+# The decoder runs in Python workers. Shipping this module's helpers by value means
+# executors need only pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

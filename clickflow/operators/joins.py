@@ -181,3 +181,47 @@ def add_click_dimensions(events: DataFrame, dims: DataFrame, dim_cols,
         *[filled(c, missing).alias(c) for c in dim_cols],
         F.coalesce("weight", F.lit(1)).alias("weight"),
     )
+
+
+# -- Reference SQL (DuckDB) ------------------------------------------------------------
+# Plain-join statements over views named like the raw tables; '' for unmatched text.
+
+JOIN_DEVICE_FILL_SQL = """
+SELECT b.event_id, b.click_id, b.event_timestamp, b.event_type,
+       coalesce(d.os, '') AS os, coalesce(d.os_name, '') AS os_name,
+       coalesce(d.device_type, '') AS device_type, d.device_is_mobile
+FROM browser_events b LEFT JOIN device_events d ON b.click_id = d.click_id
+"""
+
+JOIN_GEO_FILL_SQL = """
+SELECT b.event_id, b.click_id, b.event_timestamp,
+       coalesce(g.geo_country, '') AS geo_country, coalesce(g.geo_region_name, '') AS geo_region_name,
+       coalesce(g.geo_latitude, '') AS geo_latitude, coalesce(g.geo_longitude, '') AS geo_longitude,
+       coalesce(g.ip_address, '') AS ip_address
+FROM browser_events b LEFT JOIN geo_events g ON b.click_id = g.click_id
+"""
+
+JOIN_LOCATION_FILL_SQL = """
+SELECT b.event_id, b.click_id, b.event_timestamp,
+       coalesce(l.event_id, '') AS location_event_id,
+       coalesce(l.page_url_path, '') AS page_url_path, coalesce(l.utm_source, '') AS utm_source,
+       coalesce(l.utm_medium, '') AS utm_medium, coalesce(l.utm_campaign, '') AS utm_campaign
+FROM browser_events b LEFT JOIN location_events l ON b.event_id = l.event_id
+"""
+
+JOIN_BROWSER_FILL_SQL = """
+SELECT l.event_id, l.page_url_path, l.utm_source, l.utm_medium, l.utm_campaign,
+       coalesce(b.click_id, '') AS click_id, coalesce(b.event_type, '') AS event_type
+FROM location_events l LEFT JOIN browser_events b ON l.event_id = b.event_id
+"""
+
+ATTRIBUTE_VISITS_SQL = """
+SELECT l.event_id, l.page_url_path, l.utm_source, l.utm_medium, l.utm_campaign,
+       coalesce(b.click_id, '') AS click_id,
+       coalesce(d.device_type, '') AS device_type, coalesce(d.os_name, '') AS os_name,
+       coalesce(g.geo_country, '') AS geo_country, coalesce(g.geo_region_name, '') AS geo_region_name
+FROM location_events l
+LEFT JOIN browser_events b ON l.event_id = b.event_id
+LEFT JOIN device_events d ON coalesce(b.click_id, '') = d.click_id
+LEFT JOIN geo_events g ON coalesce(b.click_id, '') = g.click_id
+"""
