@@ -79,6 +79,29 @@ def decode_json(df: DataFrame, text, entity: str, keep=()) -> DataFrame:
     return step.select(*cols, *keep)
 
 
+def decode_accepted(lines: DataFrame) -> DataFrame:
+    """Every line of a mapped file with topic, status and, if accepted, its members.
+
+    One JSON decode per accepted line covers all four entities: ``_members`` holds
+    the union of their fields. Use ``entity_rows`` to take one entity's raw columns.
+    """
+    m = mapped_lines(lines)
+    names = sorted({f for e in S.ENTITIES for f in S.PAYLOAD_FIELDS[e]})
+    decoded = member_texts(F.col("line"), names)
+    return m.select("file_path", "line", "topic", "status",
+                    F.when(F.col("status") == ACCEPTED, decoded).alias("_members"))
+
+
+def entity_rows(decoded: DataFrame, entity: str) -> DataFrame:
+    """One entity's raw columns from ``decode_accepted`` output."""
+    rows = decoded.where((F.col("topic") == entity) & (F.col("status") == ACCEPTED))
+    cols = []
+    for f in S.PAYLOAD_FIELDS[entity]:
+        v = F.col(f"_members.{f}")
+        cols.append((bool_from_text(v) if f in S.BOOLEAN_FIELDS else v).alias(f))
+    return rows.select(*cols)
+
+
 def decode_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Accepted lines of the entity's files, decoded into its raw columns."""
     m = mapped_lines(lines).where((F.col("topic") == entity) & (F.col("status") == ACCEPTED))

@@ -56,6 +56,23 @@ def joinable(df: DataFrame, key: str, missing: str = EMPTY) -> DataFrame:
     return df if missing == EMPTY else df.where(F.col(key).isNotNull())
 
 
+def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left LEFT JOIN right ON left_key = right_key``, safe when the right side has a hot key.
+
+    Adaptive execution can split a skewed partition of the left side of a left outer
+    join but never of the right side: a split right side would emit false unmatched
+    rows. This join is therefore written as an inner join, whose skewed partitions can
+    be split on either side, plus the left rows whose key is absent from the right's
+    distinct keys (one row per key, so no skew). Right columns are NULL for those rows,
+    exactly as in a left outer join. Both parts read the same left shuffle.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("_right_key")).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_right_key"], "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    return matched.unionByName(unmatched.select(*left.columns, *nulls))
+
+
 def join_device(browser: DataFrame, device: DataFrame, missing: str = EMPTY) -> DataFrame:
     """Every browser event with the device attributes of its click, one row per match."""
     d = joinable(device, "click_id", missing).select(
@@ -99,7 +116,7 @@ def join_browser(location: DataFrame, browser: DataFrame, missing: str = EMPTY)
     """Every location row with the click id and event type of its event; orphans stay."""
     b = joinable(browser, "event_id", missing).select(
         F.col("event_id").alias("_b_event"), "click_id", "event_type")
-    j = location.join(b, location["event_id"] == b["_b_event"], "left")
+    j = left_join(location, b, "event_id", "_b_event")
     return j.select(
         "event_id", "page_url_path", "utm_source", "utm_medium", "utm_campaign",
         filled("click_id", missing).alias("click_id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,33 +74,36 @@ def load_lines_to_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehous
                       clock: dt.datetime | None = None) -> tuple[DataFrame, str]:
     """Batch ingest of delivered lines straight into the raw tables.
 
-    Rejected lines of mapped files go to a quarantine table (file, text, reason);
-    accepted lines are decoded per entity, stamped with one load time and appended
-    to the monthly partitions. Returns ``(entity, rows, distinct_keys)`` of the rows
-    written by this run, read back, and the quarantine folder.
+    Lines are validated and decoded once, into a persisted staging frame (memory,
+    spilling to disk; lost blocks are recomputed). From it, rejected lines of mapped
+    files go to a quarantine table (file, text, reason) and accepted lines are
+    appended to each entity's monthly partitions with one load time for the run.
+    Returns ``(entity, rows, distinct_keys)`` of what was appended, and the
+    quarantine folder.
     """
     clock = clock or now_seconds()
     run = run_id(clock)
     quarantine = warehouse.quarantine(run)
-    I.rejected_lines(lines).write.mode("errorifexists").parquet(quarantine)
-    for entity in S.ENTITIES:
-        rows = I.decode_lines(lines, entity)
-        append_raw(rows, entity, warehouse, clock)
-    stamp = F.lit(clock).cast("timestamp")
-    frames = []
-    for entity in S.ENTITIES:
-        key = S.KEYS[entity]
-        written = (spark.read.schema(S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType()))
-                   .parquet(warehouse.raw(entity))
-                   .where(F.col(S.LOADED_AT) == stamp))
-        frames.append(written.agg(
-            F.lit(entity).alias("entity"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(key).alias("distinct_keys")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.where(F.col("rows") > 0), quarantine
+    staged = I.decode_accepted(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (staged.where(F.col("status") != I.ACCEPTED)
+         .select("file_path", "line", F.col("status").alias("reason"))
+         .write.mode("errorifexists").parquet(quarantine))
+        counts = []
+        for entity in S.ENTITIES:
+            rows = I.entity_rows(staged, entity)
+            append_raw(rows, entity, warehouse, clock)
+            counts.append(rows.agg(
+                F.lit(entity).alias("entity"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct(S.KEYS[entity]).alias("distinct_keys")))
+        out = counts[0]
+        for c in counts[1:]:
+            out = out.unionByName(c)
+        result = spark.createDataFrame(out.where(F.col("rows") > 0).collect(), out.schema)
+    finally:
+        staged.unpersist()
+    return result, quarantine
 
 
 def affected_dates(old: Raw, new: Raw) -> DataFrame:
@@ -148,7 +152,10 @@ def write_daily(daily: DataFrame, path: str, dynamic: bool = False) -> None:
     With ``dynamic`` only the dates present in ``daily`` are replaced; other date
     folders are left as they are.
     """
+    # The aggregate has at most (device types x countries) rows per date, so one task
+    # per date is small and each date folder gets one file.
     writer = (daily.select(*DAILY_KEYS, "events", "users")
+              .repartition("event_date")
               .sortWithinPartitions("event_date", "device_type", "geo_country")
               .write.partitionBy("event_date"))
     if dynamic:
