@@ -56,6 +56,12 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def ingest_totals(counts: DataFrame) -> dict:
+    """Sent and error totals over per-file counts (a one-row aggregate)."""
+    row = counts.agg(F.sum("sent").alias("sent"), F.sum("errors").alias("errors")).first()
+    return {"sent": row.sent or 0, "errors": row.errors or 0}
+
+
 def accepted_messages(lines: DataFrame) -> DataFrame:
     """Accepted lines of mapped files as keyless topic messages (UTF-8 JSON values)."""
     m = mapped_lines(lines).where(F.col("status") == ACCEPTED)
@@ -80,21 +86,19 @@ def decode_json(df: DataFrame, text, entity: str, keep=()) -> DataFrame:
 
 
 def decode_accepted(lines: DataFrame) -> DataFrame:
-    """Every line of a mapped file with topic, status and, if accepted, its members.
+    """Accepted lines of mapped files with their topic and decoded members.
 
     One JSON decode per accepted line covers all four entities: ``_members`` holds
     the union of their fields. Use ``entity_rows`` to take one entity's raw columns.
     """
-    m = mapped_lines(lines)
+    m = mapped_lines(lines).where(F.col("status") == ACCEPTED)
     names = sorted({f for e in S.ENTITIES for f in S.PAYLOAD_FIELDS[e]})
-    decoded = member_texts(F.col("line"), names)
-    return m.select("file_path", "line", "topic", "status",
-                    F.when(F.col("status") == ACCEPTED, decoded).alias("_members"))
+    return m.select("topic", member_texts(F.col("line"), names).alias("_members"))
 
 
 def entity_rows(decoded: DataFrame, entity: str) -> DataFrame:
     """One entity's raw columns from ``decode_accepted`` output."""
-    rows = decoded.where((F.col("topic") == entity) & (F.col("status") == ACCEPTED))
+    rows = decoded.where(F.col("topic") == entity)
     cols = []
     for f in S.PAYLOAD_FIELDS[entity]:
         v = F.col(f"_members.{f}")

@@ -9,6 +9,7 @@ under the cluster's shared folder (see ``workspace``) and return what they read
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,17 @@ from clickflow.sources.transports import DirectoryTransport, transport_from_conf
 from clickflow.streaming import raw_stream as ST
 
 
+log = logging.getLogger(__name__)
+
+
 def _union(frames) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _log_totals(job: str, totals: dict) -> None:
+    log.info("%s: %d lines sent, %d errors", job, totals["sent"], totals["errors"])
+
+
 def _warehouse(spark: SparkSession, job: str) -> L.Warehouse:
     return L.Warehouse(new_run_dir(spark, job))
 
@@ -59,9 +67,15 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sent and error counts per delivered file of the four entities."""
-    return I.ingest_counts(read_lines(spark, tables_dir)).select(
-        "file_path", "topic", "sent", "errors")
+    """Sent and error counts per delivered file of the four entities, stored as a report.
+
+    The run's totals are logged from the stored report.
+    """
+    path = _warehouse(spark, "ingest_counts").root + "/reports/ingest_counts"
+    I.ingest_counts(read_lines(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    counts = spark.read.parquet(path).select("file_path", "topic", "sent", "errors")
+    _log_totals("ingest_counts", I.ingest_totals(counts))
+    return counts
 
 
 def _decode(entity: str):
@@ -89,6 +103,9 @@ def send_files_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     I.rejected_lines(lines).write.mode("errorifexists").parquet(wh.quarantine("send"))
     transport = DirectoryTransport(wh.topics())
     transport.publish(I.accepted_messages(lines))
+    report = wh.root + "/reports/ingest_counts"
+    I.ingest_counts(lines).write.mode("errorifexists").parquet(report)
+    _log_totals("send_files_to_topics", I.ingest_totals(spark.read.parquet(report)))
     return transport.read(spark, S.ENTITIES).select("topic", "value")
 
 

@@ -5,7 +5,7 @@ Layout under one warehouse root::
     raw/<entity>/batch/load_month=yyyymm/   batch appends (sorted by key, load time)
     raw/<entity>/stream/load_month=yyyymm/  the streaming sink of that entity
     marts/<mart>/run=<run id>/               one folder per published mart version
-    quarantine/<run id>/                     rejected lines with file, text and reason
+    quarantine/run=<run id>/                 rejected lines with file, text and reason
 
 A streaming file sink keeps its own log, and files that a batch job adds to its
 folder would be invisible to readers, so batch and stream output stay apart and
@@ -45,7 +45,7 @@ class Warehouse:
         return f"{self.root}/marts/{mart}/run={run}"
 
     def quarantine(self, run: str) -> str:
-        return f"{self.root}/quarantine/{run}"
+        return f"{self.root}/quarantine/run={run}"
 
     def topics(self) -> str:
         return f"{self.root}/topics"

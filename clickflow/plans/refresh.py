@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from clickflow.operators import ingest as I
 from clickflow.operators import marts as M
 from clickflow.operators.daily import DAILY_KEYS, daily_activity
 from clickflow.operators.joins import EMPTY
-from clickflow.operators.prepare import clean_events, wide_events
+from clickflow.operators.prepare import wide_events
 from clickflow.plans.layers import (
     Warehouse, append_raw, create_layers, publish_mart, switch_view, table_counts,
 )
@@ -55,9 +56,17 @@ def refresh_marts(spark: SparkSession, raw: Raw, warehouse: Warehouse,
     clock = clock or now_seconds()
     run = run_id(clock)
     paths, failures = {}, {}
-    for name, build in MART_BUILDERS.items():
+
+    def publish(name: str) -> str:
+        return publish_mart(MART_BUILDERS[name](raw, missing, clock), name, warehouse, run)
+
+    # The three builds are independent Spark jobs; submitting them together lets the
+    # scheduler fill the cluster while one mart is in a narrow stage.
+    with ThreadPoolExecutor(max_workers=len(MART_BUILDERS)) as pool:
+        futures = {name: pool.submit(publish, name) for name in MART_BUILDERS}
+    for name, future in futures.items():
         try:
-            paths[name] = publish_mart(build(raw, missing, clock), name, warehouse, run)
+            paths[name] = future.result()
         except Exception as err:
             failures[name] = err
     for name, path in paths.items():
@@ -74,10 +83,10 @@ def load_lines_to_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehous
                       clock: dt.datetime | None = None) -> tuple[DataFrame, str]:
     """Batch ingest of delivered lines straight into the raw tables.
 
-    Lines are validated and decoded once, into a persisted staging frame (memory,
-    spilling to disk; lost blocks are recomputed). From it, rejected lines of mapped
-    files go to a quarantine table (file, text, reason) and accepted lines are
-    appended to each entity's monthly partitions with one load time for the run.
+    Rejected lines of mapped files go to a quarantine table (file, text, reason).
+    Accepted lines are decoded once, into a persisted staging frame (memory, spilling
+    to disk; lost blocks are recomputed from the lines), and appended from it to each
+    entity's monthly partitions with one load time for the run.
     Returns ``(entity, rows, distinct_keys)`` of what was appended, and the
     quarantine folder.
     """
@@ -86,13 +95,19 @@ def load_lines_to_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehous
     quarantine = warehouse.quarantine(run)
     staged = I.decode_accepted(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (staged.where(F.col("status") != I.ACCEPTED)
-         .select("file_path", "line", F.col("status").alias("reason"))
-         .write.mode("errorifexists").parquet(quarantine))
+        # The quarantine and the four appends are independent writes; running them
+        # together overlaps each write's planning and commit with the others' tasks.
+        with ThreadPoolExecutor(max_workers=1 + len(S.ENTITIES)) as pool:
+            writes = [pool.submit(lambda: I.rejected_lines(lines).write.mode("errorifexists")
+                                  .parquet(quarantine))]
+            staged.count()  # decode every accepted line once, before the appends share it
+            writes += [pool.submit(append_raw, I.entity_rows(staged, e), e, warehouse, clock)
+                       for e in S.ENTITIES]
+        for w in writes:
+            w.result()
         counts = []
         for entity in S.ENTITIES:
             rows = I.entity_rows(staged, entity)
-            append_raw(rows, entity, warehouse, clock)
             counts.append(rows.agg(
                 F.lit(entity).alias("entity"),
                 F.count(F.lit(1)).alias("rows"),
@@ -193,5 +208,30 @@ def ingest_then_refresh(spark: SparkSession, lines: DataFrame, existing: Raw,
     return refresh_marts(spark, raw, warehouse, raise_on_failure=raise_on_failure)
 
 
-def clean_keys(raw: Raw) -> Raw:
-    return raw.map(clean_events)
+def load_jsonl_files(spark: SparkSession, inbox: str, warehouse: Warehouse,
+                     clock: dt.datetime | None = None) -> DataFrame:
+    """Ingest the delivered JSON-lines files under ``inbox`` into the raw tables.
+
+    Each entity reads only files with its exact name; an entity whose files are
+    missing or unreadable fails on its own and the others still load. Returns one row
+    per entity: ``(entity, status, rows, distinct_keys, error)``.
+    """
+    from clickflow.sources.jsonl import read_jsonl
+
+    clock = clock or now_seconds()
+    report = []
+    for entity in S.ENTITIES:
+        name = next(f for f, t in S.TOPIC_FILES.items() if t == entity)
+        try:
+            lines = read_jsonl(spark, inbox, pattern=name).withColumn(
+                "line_number", F.lit(None).cast("long"))
+            if not lines.inputFiles():
+                raise FileNotFoundError(f"no {name} under {inbox}")
+            counts, _ = load_lines_to_raw(spark, lines, Warehouse(warehouse.root), clock)
+            row = {r.entity: r for r in counts.collect()}.get(entity)
+            report.append((entity, "loaded", row.rows if row else 0,
+                           row.distinct_keys if row else 0, None))
+        except Exception as err:
+            report.append((entity, "failed", 0, 0, str(err).splitlines()[0][:500]))
+    schema = "entity string, status string, rows long, distinct_keys long, error string"
+    return spark.createDataFrame(report, schema)

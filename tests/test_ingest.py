@@ -96,3 +96,30 @@ def test_read_jsonl(spark, scratch):
 def test_read_jsonl_missing_root_fails(spark, scratch):
     with pytest.raises(AnalysisException):
         read_jsonl(spark, f"{scratch}/absent").collect()
+
+
+def test_load_jsonl_files_missing_file_fails_its_entity_only(spark, scratch):
+    import os
+    from clickflow.plans.layers import Warehouse, scan_raw
+    from clickflow.plans.refresh import load_jsonl_files
+
+    inbox = f"{scratch}/inbox/2024-04-07"
+    os.makedirs(inbox)
+    # Made-up delivered files: no device file, one bad browser line.
+    files = {
+        "browser_events.jsonl": ['{"event_id":"e1","click_id":"c1"}', "{oops", '{"event_id":"e2"}'],
+        "location_events.jsonl": ['{"event_id":"e1","page_url_path":"/"}'],
+        "geo_events.jsonl": ['{"click_id":"c1","geo_country":"DE"}'],
+    }
+    for name, lines in files.items():
+        with open(f"{inbox}/{name}", "w") as fh:
+            fh.write("".join(x + "\n" for x in lines))
+    wh = Warehouse(f"{scratch}/wh")
+    report = {r.entity: r for r in load_jsonl_files(spark, f"{scratch}/inbox", wh).collect()}
+    assert report["device_events"].status == "failed"
+    assert (report["browser_events"].status, report["browser_events"].rows) == ("loaded", 2)
+    assert report["geo_events"].rows == 1 and report["location_events"].rows == 1
+    assert scan_raw(spark, "browser_events", wh).count() == 2
+    quarantined = spark.read.schema("file_path string, line string, reason string").parquet(
+        f"{wh.root}/quarantine").collect()
+    assert [(r.line, r.reason) for r in quarantined] == [("{oops", "malformed")]
