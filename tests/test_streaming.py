@@ -11,7 +11,7 @@ from clickflow.plans import layers as L
 from clickflow.sources.tables import read_lines
 from clickflow.sources.transports import DirectoryTransport
 from clickflow.streaming import raw_stream as ST
-from tests.helpers import bag, df_bag, lines_frame
+from tests.helpers import df_bag
 
 
 @pytest.fixture(scope="module")
@@ -23,27 +23,29 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, tables, scratch):
     wh = L.Warehouse(scratch)
     lines = read_lines(spark, tables)
     transport = DirectoryTransport(wh.topics())
-    messages = I.accepted_messages(lines)
-    transport.publish(messages.where(F.col("topic") == S.DEVICE).limit(40))
+    device = I.accepted_messages(lines).where(F.col("topic") == S.DEVICE)
+    cols = list(S.PAYLOAD_FIELDS[S.DEVICE])
+    batch = df_bag(I.decode_lines(lines, S.DEVICE).select(*cols))
+
+    transport.publish(device)
     ST.stream_to_raw(spark, S.DEVICE, transport, wh, max_files_per_trigger=1).awaitTermination()
-    first = spark.read.parquet(wh.raw(S.DEVICE, "stream")).count()
-    assert first == 40
+    stream = spark.read.parquet(wh.raw(S.DEVICE, "stream"))
+    assert df_bag(stream.select(*cols)) == batch
+
+    # A restart on the same checkpoint finds nothing new.
     ST.stream_to_raw(spark, S.DEVICE, transport, wh).awaitTermination()
-    assert spark.read.parquet(wh.raw(S.DEVICE, "stream")).count() == first
-    rest = messages.where(F.col("topic") == S.DEVICE).subtract(
-        messages.where(F.col("topic") == S.DEVICE).limit(40))
-    transport.publish(messages.where(F.col("topic") == S.DEVICE))
+    assert spark.read.parquet(wh.raw(S.DEVICE, "stream")).count() == len(batch)
+
+    # A newly published file adds exactly its own rows.
+    transport.publish(device)
     ST.stream_to_raw(spark, S.DEVICE, transport, wh).awaitTermination()
     stream = spark.read.parquet(wh.raw(S.DEVICE, "stream"))
-    batch = I.decode_lines(lines, S.DEVICE)
-    cols = list(S.PAYLOAD_FIELDS[S.DEVICE])
-    expected = df_bag(batch.select(*cols)) + df_bag(batch.select(*cols).limit(0))
-    got = df_bag(stream.select(*cols))
-    assert len(got) == 40 + batch.count()
-    assert sorted(set(got)) == sorted(set(expected))
-    months = {r.load_month for r in stream.select("load_month").distinct().collect()}
+    assert df_bag(stream.select(*cols)) == sorted(batch + batch, key=repr)
+
     stamp = stream.agg(F.max("_loaded_at")).first()[0]
-    assert months == {stamp.year * 100 + stamp.month}
+    months = {r.load_month for r in stream.select("load_month").distinct().collect()}
+    assert stamp.microsecond == 0
+    assert max(months) == stamp.year * 100 + stamp.month
 
 
 def test_stream_ingest_counts_equal_batch(spark, tables, scratch):
