@@ -24,7 +24,7 @@ from clickflow.operators import prepare as P
 from clickflow.operators.daily import daily_activity as _daily, daily_activity_by_continent as _by_continent
 from clickflow.plans import layers as L
 from clickflow.plans import refresh as R
-from clickflow.plans.workspace import new_run_dir, now_seconds
+from clickflow.plans.workspace import new_run_dir, now_seconds, run_id
 from clickflow.sources.tables import Raw, read_countries, read_lines, read_raw, read_raw_tables
 from clickflow.sources.transports import DirectoryTransport, transport_from_conf
 from clickflow.streaming import raw_stream as ST
@@ -287,7 +287,7 @@ def _stored_mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     L.create_layers(spark, wh)
     clock = now_seconds()
     df = R.MART_BUILDERS[name](read_raw_tables(spark, tables_dir), J.EMPTY, clock)
-    path = L.publish_mart(df, name, wh, L.new_run())
+    path = L.publish_mart(df, name, wh, run_id(clock))
     L.switch_view(spark, name, path)
     return spark.read.parquet(path)
 

@@ -25,12 +25,35 @@ from pyspark.sql import types as T
 
 from clickflow import schemas as S
 from clickflow.functions.columns import load_month
-from clickflow.plans.workspace import run_id as new_run_id
 from clickflow.sources.tables import Raw
 
 ANALYTICS_DB = "analytics"
 RAW_DB = "raw"
 
+# Stored schema of each mart, in its declared column order.
+MART_SCHEMAS = {
+    "user_activity": T.StructType([
+        T.StructField("user_id", T.StringType()), T.StructField("device_type", T.StringType()),
+        T.StructField("os_name", T.StringType()), T.StructField("geo_country", T.StringType()),
+        T.StructField("geo_region_name", T.StringType()), T.StructField("total_events", T.LongType()),
+        T.StructField("unique_pages", T.LongType()), T.StructField("first_event_time", T.StringType()),
+        T.StructField("last_event_time", T.StringType()), T.StructField("session_count", T.LongType()),
+        T.StructField("conversion_flag", T.IntegerType()), T.StructField(S.UPDATED_AT, T.TimestampType()),
+    ]),
+    "traffic_source_metrics": T.StructType([
+        T.StructField("utm_source", T.StringType()), T.StructField("utm_campaign", T.StringType()),
+        T.StructField("utm_medium", T.StringType()), T.StructField("device_type", T.StringType()),
+        T.StructField("geo_country", T.StringType()), T.StructField("visits", T.LongType()),
+        T.StructField("unique_users", T.LongType()), T.StructField("conversions", T.LongType()),
+        T.StructField("conversion_rate", T.DoubleType()), T.StructField(S.UPDATED_AT, T.TimestampType()),
+    ]),
+    "funnel_analysis": T.StructType([
+        T.StructField("funnel_step", T.StringType()), T.StructField("visits", T.LongType()),
+        T.StructField("unique_users", T.LongType()), T.StructField("step_order", T.IntegerType()),
+        T.StructField(S.UPDATED_AT, T.TimestampType()),
+    ]),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -132,10 +155,11 @@ def _ddl(schema) -> str:
 
 
 def create_layers(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Declare the ``raw`` and ``analytics`` namespaces and the raw tables, idempotently.
+    """Declare the ``raw`` and ``analytics`` namespaces, raw tables and marts, idempotently.
 
-    ``raw.<entity>`` is the batch folder of each raw table. The marts are declared when
-    first published, as views in ``analytics`` over their stored versions.
+    ``raw.<entity>`` is the batch folder of each raw table. Each mart that has no view
+    yet gets an empty first version, so ``analytics.<mart>`` is readable (and empty)
+    before the first refresh.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DB} LOCATION '{warehouse.root}/catalog/raw'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ANALYTICS_DB} "
@@ -145,6 +169,11 @@ def create_layers(spark: SparkSession, warehouse: Warehouse) -> None:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {RAW_DB}.{e} ({_ddl(schema)}) USING parquet "
             f"PARTITIONED BY ({S.LOAD_MONTH}) LOCATION '{warehouse.raw(e)}'")
+    for name, schema in MART_SCHEMAS.items():
+        if not spark.catalog.tableExists(f"{ANALYTICS_DB}.{name}"):
+            path = warehouse.mart_run(name, "initial")
+            spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(path)
+            switch_view(spark, name, path)
 
 
 def publish_mart(df: DataFrame, name: str, warehouse: Warehouse, run: str) -> str:
@@ -192,10 +221,6 @@ def mart_views(spark: SparkSession) -> DataFrame:
     return out
 
 
-def new_run() -> str:
-    return new_run_id()
-
-
 # -- Reference SQL (DuckDB) ------------------------------------------------------------
 
 def _raw_counts_sql() -> str:
