@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from clickflow import schemas as S
 from clickflow.operators import ingest as I
+from clickflow.operators.arrivals import late_arrivals as _late_arrivals
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
 from clickflow.operators import prepare as P
@@ -376,6 +377,11 @@ def ingest_then_refresh_funnel(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.table(f"{L.ANALYTICS_DB}.funnel_analysis")
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load month: browser rows, undated rows, rows loaded days late, largest lag."""
+    return _late_arrivals(read_raw(spark, tables_dir, S.BROWSER))
+
+
 # -- Daily activity --------------------------------------------------------------------
 
 def _read_daily(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from clickflow.operators import arrivals as A
 from clickflow.operators import daily as D
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
@@ -34,6 +35,7 @@ PAIRS = [
     (jobs.funnel_analysis_clean, M.FUNNEL_ANALYSIS_CLEAN_SQL),
     (jobs.traffic_source_metrics_clean, M.TRAFFIC_SOURCE_METRICS_CLEAN_SQL),
     (jobs.daily_activity_by_continent, D.DAILY_ACTIVITY_BY_CONTINENT_SQL),
+    (jobs.late_arrivals, A.LATE_ARRIVALS_SQL),
 ]
 
 
