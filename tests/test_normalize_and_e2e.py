@@ -6,7 +6,6 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.operators import ingest as I
