@@ -22,6 +22,7 @@ from clickflow.operators.arrivals import late_arrivals as _late_arrivals
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
 from clickflow.operators import prepare as P
+from clickflow.operators.daily import campaign_daily as _campaign_daily
 from clickflow.operators.daily import daily_activity as _daily, daily_activity_by_continent as _by_continent
 from clickflow.plans import layers as L
 from clickflow.plans import refresh as R
@@ -408,6 +409,12 @@ def daily_activity_by_continent(spark: SparkSession, tables_dir: str) -> DataFra
                          read_countries(spark, tables_dir))
 
 
+def campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and distinct clicks per event date and normalised campaign tags."""
+    r = _cleaned(spark, tables_dir)
+    return _campaign_daily(r.browser, P.normalize_location(r.location))
+
+
 # Raw rows loaded before this instant form the daily table that refresh_daily updates.
 REFRESH_DAILY_CUTOFF = "2024-03-15 00:00:00"
 

@@ -36,6 +36,7 @@ PAIRS = [
     (jobs.traffic_source_metrics_clean, M.TRAFFIC_SOURCE_METRICS_CLEAN_SQL),
     (jobs.daily_activity_by_continent, D.DAILY_ACTIVITY_BY_CONTINENT_SQL),
     (jobs.late_arrivals, A.LATE_ARRIVALS_SQL),
+    (jobs.campaign_daily, D.CAMPAIGN_DAILY_SQL),
 ]
 
 
