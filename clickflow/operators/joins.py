@@ -9,7 +9,8 @@ Two modes decide what a missing value is:
 * ``"null"``: raw '' is read as NULL, unmatched columns stay NULL and NULL keys match
   nothing, as standard SQL would have it.
 
-The row-level joins below return one row per joined row. The marts instead use
+The row-level joins below return one row per joined row; each is a ``left_join`` so a
+hot key on either side can be split. The marts instead use
 ``click_dimensions``: device and geo rows reduced to one weighted row per click and
 attribute combination, so a click's fan-out becomes a multiplication instead of rows.
 """
@@ -77,7 +78,7 @@ def join_device(browser: DataFrame, device: DataFrame, missing: str = EMPTY) ->
     """Every browser event with the device attributes of its click, one row per match."""
     d = joinable(device, "click_id", missing).select(
         F.col("click_id").alias("_d_click"), "os", "os_name", "device_type", "device_is_mobile")
-    j = browser.join(d, browser["click_id"] == d["_d_click"], "left")
+    j = left_join(browser, d, "click_id", "_d_click")
     return j.select(
         "event_id", "click_id", "event_timestamp", "event_type",
         filled("os", missing).alias("os"),
@@ -91,7 +92,7 @@ def join_geo(browser: DataFrame, geo: DataFrame, missing: str = EMPTY) -> DataFr
     """Every browser event with the place of its click, one row per match."""
     cols = ["geo_country", "geo_region_name", "geo_latitude", "geo_longitude", "ip_address"]
     g = joinable(geo, "click_id", missing).select(F.col("click_id").alias("_g_click"), *cols)
-    j = browser.join(g, browser["click_id"] == g["_g_click"], "left")
+    j = left_join(browser, g, "click_id", "_g_click")
     return j.select(
         "event_id", "click_id", "event_timestamp", *[filled(c, missing).alias(c) for c in cols])
 
@@ -104,7 +105,7 @@ def join_location(browser: DataFrame, location: DataFrame, missing: str = EMPTY)
     cols = ["page_url_path", "utm_source", "utm_medium", "utm_campaign"]
     loc = joinable(location, "event_id", missing).select(
         F.col("event_id").alias("location_event_id"), *cols)
-    j = browser.join(loc, browser["event_id"] == loc["location_event_id"], "left")
+    j = left_join(browser, loc, "event_id", "location_event_id")
     return j.select(
         "event_id", "click_id", "event_timestamp",
         filled("location_event_id", missing).alias("location_event_id"),
@@ -156,7 +157,7 @@ def attribute_visits(location: DataFrame, browser: DataFrame, device: DataFrame,
     dims = device_geo_pairs(device, geo, ["device_type", "os_name"],
                             ["geo_country", "geo_region_name"], missing)
     dims = joinable(dims, "_dims_click", missing)
-    j = visits.join(dims, visits["click_id"] == dims["_dims_click"], "left")
+    j = left_join(visits, dims, "click_id", "_dims_click")
     return j.select(
         "event_id", "page_url_path", "utm_source", "utm_medium", "utm_campaign", "click_id",
         *[filled(c, missing).alias(c) for c in
