@@ -46,6 +46,12 @@ def stream_to_raw(spark: SparkSession, entity: str, transport, warehouse: Wareho
     return _trigger(writer, trigger).start()
 
 
+def stream_all_to_raw(spark: SparkSession, transport, warehouse: Warehouse,
+                      trigger: str = "availableNow") -> list[StreamingQuery]:
+    """Start one ``stream_to_raw`` query per entity, each with its own checkpoint."""
+    return [stream_to_raw(spark, e, transport, warehouse, trigger) for e in S.ENTITIES]
+
+
 def stream_ingest_counts(lines_stream: DataFrame, out_dir: str, checkpoint: str,
                          trigger: str = "availableNow") -> StreamingQuery:
     """Running sent and error counts per mapped file over a stream of delivered lines.

@@ -73,3 +73,16 @@ def test_replay_twice_gives_same_tables(spark, tables, scratch):
         assert df_bag(a.get(e)) == df_bag(b.get(e))
     lines = read_lines(spark, tables)
     assert a.get(S.BROWSER).count() == I.decode_lines(lines, S.BROWSER).count()
+
+
+def test_all_four_streams(spark, tables, scratch):
+    wh = L.Warehouse(scratch)
+    transport = DirectoryTransport(wh.topics())
+    lines = read_lines(spark, tables)
+    transport.publish(I.accepted_messages(lines))
+    for q in ST.stream_all_to_raw(spark, transport, wh):
+        q.awaitTermination()
+    for e in S.ENTITIES:
+        cols = list(S.PAYLOAD_FIELDS[e])
+        got = spark.read.parquet(wh.raw(e, "stream")).select(*cols)
+        assert df_bag(got) == df_bag(I.decode_lines(lines, e).select(*cols))
