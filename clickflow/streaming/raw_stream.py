@@ -56,27 +56,29 @@ def stream_ingest_counts(lines_stream: DataFrame, out_dir: str, checkpoint: str,
                          trigger: str = "availableNow") -> StreamingQuery:
     """Running sent and error counts per mapped file over a stream of delivered lines.
 
-    The state is one row per file. Every micro-batch writes the complete current
-    counts to ``<out_dir>/batch=<id>``; the newest batch folder is the current result,
-    equal to the batch counts over the lines seen so far. A restart on the same
-    checkpoint counts no line twice.
+    The state is one row per file (keep it in the RocksDB state store when files are
+    many). Each micro-batch writes only the files whose counts it changed, with their
+    new totals, to ``<out_dir>/batch=<id>``; ``latest_counts`` reads the newest row per
+    file, which equals the batch counts over the lines seen so far. A restart on the
+    same checkpoint counts no line twice, and a replayed batch rewrites its own folder.
     """
     counts = I.ingest_counts(lines_stream)
 
-    def write_snapshot(df: DataFrame, batch_id: int) -> None:
+    def write_changes(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
 
-    writer = (counts.writeStream.outputMode("complete")
+    writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_snapshot))
+              .foreachBatch(write_changes))
     return _trigger(writer, trigger).start()
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest snapshot written by ``stream_ingest_counts``."""
-    snaps = spark.read.parquet(out_dir)
-    last = snaps.agg(F.max("batch").alias("batch"))
-    return snaps.join(last, "batch", "left_semi").drop("batch")
+    """Current counts per file: the newest row written by ``stream_ingest_counts``."""
+    changes = spark.read.parquet(out_dir)
+    newest = F.max_by(F.struct("topic", "sent", "errors"), "batch").alias("_c")
+    return changes.groupBy("file_path").agg(newest).select(
+        "file_path", "_c.topic", "_c.sent", "_c.errors")
 
 
 def replay_topic(spark: SparkSession, transport, topics, warehouse: Warehouse) -> Raw:

@@ -58,9 +58,17 @@ def test_stream_ingest_counts_equal_batch(spark, tables, scratch):
     assert len(glob.glob(f"{out}/batch=*")) == 3
     batch = df_bag(I.ingest_counts(lines))
     assert df_bag(ST.latest_counts(spark, out)) == batch
+    # A restart on the same checkpoint finds no new lines and changes nothing.
     ST.stream_ingest_counts(
         spark.readStream.schema(S.LINES_SCHEMA).parquet(src), out, ck).awaitTermination()
     assert df_bag(ST.latest_counts(spark, out)) == batch
+    # New lines of a file already seen raise its counts; no line is counted twice.
+    lines.where(F.col("file_path").endswith("/geo_events.jsonl")).write.mode("append").parquet(src)
+    ST.stream_ingest_counts(
+        spark.readStream.schema(S.LINES_SCHEMA).parquet(src), out, ck).awaitTermination()
+    doubled = df_bag(I.ingest_counts(lines.unionByName(
+        lines.where(F.col("file_path").endswith("/geo_events.jsonl")))))
+    assert df_bag(ST.latest_counts(spark, out)) == doubled
 
 
 def test_replay_twice_gives_same_tables(spark, tables, scratch):
