@@ -152,12 +152,19 @@ def attribute_visits(location: DataFrame, browser: DataFrame, device: DataFrame,
     Location left-joins browser on event id; device and geo then join on the click id
     that the first join supplied, so in empty mode an orphan visit (click id '') picks
     up keyless device and geo rows. One row per joined row.
+
+    The raw tables repeat click ids, so one click can own many device and many geo
+    rows. Device and geo are joined one after the other, each with ``left_join``, so
+    a hot click is split by adaptive execution in both joins rather than pairing its
+    device and geo rows in a single task.
     """
     visits = join_browser(location, browser, missing)
-    dims = device_geo_pairs(device, geo, ["device_type", "os_name"],
-                            ["geo_country", "geo_region_name"], missing)
-    dims = joinable(dims, "_dims_click", missing)
-    j = left_join(visits, dims, "click_id", "_dims_click")
+    d = joinable(device, "click_id", missing).select(
+        F.col("click_id").alias("_d_click"), "device_type", "os_name")
+    g = joinable(geo, "click_id", missing).select(
+        F.col("click_id").alias("_g_click"), "geo_country", "geo_region_name")
+    with_device = left_join(visits, d, "click_id", "_d_click")
+    j = left_join(with_device, g, "click_id", "_g_click")
     return j.select(
         "event_id", "page_url_path", "utm_source", "utm_medium", "utm_campaign", "click_id",
         *[filled(c, missing).alias(c) for c in

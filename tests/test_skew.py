@@ -6,7 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.operators.joins import join_device, left_join
+from clickflow.operators.joins import attribute_visits, join_device, left_join
 from tests.helpers import df_bag
 
 SKEW_CONF = {
@@ -32,9 +32,13 @@ def skew_conf(spark):
             spark.conf.set(k, v)
 
 
-def final_plan(df) -> str:
-    """The adaptive plan as executed, for a count over ``df``."""
-    counted = df.agg(F.count(F.lit(1)))
+def final_plan(df, whole_rows: bool = False) -> str:
+    """The adaptive plan as executed, for a count over ``df``.
+
+    With ``whole_rows`` every column is read (through the largest row hash), so shuffles carry the
+    full rows instead of only the join keys.
+    """
+    counted = df.agg(F.max(F.xxhash64(*df.columns)) if whole_rows else F.count(F.lit(1)))
     counted.collect()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -77,3 +81,43 @@ def test_hot_click_on_the_event_side_is_split(spark, skew_conf):
     assert joined.count() == 60000
     assert joined.where(F.col("click_id") == "probe").select("device_type").distinct().collect()[0][0] \
         == "Computer"
+
+
+def test_hot_click_in_visit_attribution_is_split(spark, skew_conf):
+    # Made-up tables: a third of the visits and many device and geo rows share one click.
+    location = spark.range(300000).select(
+        F.concat(F.lit("e"), F.col("id").cast("string")).alias("event_id"),
+        F.lit("/p").alias("page_url_path"), F.lit("s").alias("utm_source"),
+        F.lit("m").alias("utm_medium"), F.lit("c").alias("utm_campaign"))
+    browser = spark.range(300000).select(
+        F.concat(F.lit("e"), F.col("id").cast("string")).alias("event_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("probe")).otherwise(
+            (F.col("id") % 4000).cast("string")).alias("click_id"),
+        F.lit("pageview").alias("event_type"))
+    device = spark.range(4004).select(
+        F.when(F.col("id") >= 4000, F.lit("probe")).otherwise(
+            F.col("id").cast("string")).alias("click_id"),
+        F.concat(F.lit("t"), (F.col("id") % 3).cast("string")).alias("device_type"),
+        F.lit("iOS").alias("os_name"))
+    geo = spark.range(4002).select(
+        F.when(F.col("id") >= 4000, F.lit("probe")).otherwise(
+            F.col("id").cast("string")).alias("click_id"),
+        F.lit("US").alias("geo_country"),
+        F.concat(F.lit("r"), (F.col("id") % 7).cast("string")).alias("geo_region_name"))
+    got = attribute_visits(location, browser, device, geo)
+    assert "skew=true" in final_plan(got, whole_rows=True)
+    # 200,000 visits of ordinary clicks match one device and one geo row each; the
+    # 100,000 probe visits each match 4 device rows and 2 geo rows.
+    assert got.count() == 200000 + 100000 * 4 * 2
+    small = location.where(F.col("event_id").isin("e0", "e1", "e2", "e3", "e9999"))
+    b = browser.withColumnRenamed("event_id", "b_event")
+    d = device.withColumnRenamed("click_id", "d_click")
+    g = geo.withColumnRenamed("click_id", "g_click")
+    plain = (small.join(b, small["event_id"] == b["b_event"], "left")
+             .join(d, F.coalesce(b["click_id"], F.lit("")) == d["d_click"], "left")
+             .join(g, F.coalesce(b["click_id"], F.lit("")) == g["g_click"], "left")
+             .select("event_id", "page_url_path", "utm_source", "utm_medium", "utm_campaign",
+                     F.coalesce("click_id", F.lit("")).alias("click_id"),
+                     *[F.coalesce(c, F.lit("")).alias(c) for c in
+                       ("device_type", "os_name", "geo_country", "geo_region_name")]))
+    assert df_bag(attribute_visits(small, browser, device, geo)) == df_bag(plain)
