@@ -133,6 +133,8 @@ def device_geo_pairs(device: DataFrame, geo: DataFrame, device_cols, geo_cols,
     rows, one with only device rows gives n rows with filled geo columns, and so on.
     Joining events to this once replaces two chained joins on the same key, so the
     event side is shuffled once and a hot click can be split by adaptive execution.
+    Meant for cleaned tables, where each side has at most one row per click; over raw
+    tables a click's n * m pairs would be formed in one task.
     """
     d = joinable(device, "click_id", missing).select(
         F.col("click_id").alias("_d_click"), *device_cols)
