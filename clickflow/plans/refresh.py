@@ -182,17 +182,53 @@ def refresh_daily(spark: SparkSession, old: Raw, new: Raw, path: str) -> DataFra
     """Bring the stored daily table at ``path`` up to date with ``new`` raw rows.
 
     Only affected dates are recomputed, from all raw rows that decide them, and only
-    their partitions are rewritten. Returns the dates that were rewritten.
+    their partitions are rewritten. An affected date left with no rows (its events all
+    moved to other dates) is overwritten with nothing. Returns the affected dates.
+
+    The affected dates are one row per calendar day at most, so they are collected
+    once: the joins that use them then see a small literal table instead of
+    re-running the key joins over the raw tables.
     """
-    dates = affected_dates(old, new)
+    found = affected_dates(old, new).collect()
+    dates = spark.createDataFrame(found, "event_date date")
     everything = old.union(new)
     scoped = rows_for_dates(everything, dates)
     wide = wide_events(scoped)
-    daily = daily_activity(wide).join(dates, "event_date", "left_semi")
-    write_daily(daily, path, dynamic=True)
+    daily = (daily_activity(wide).join(dates, "event_date", "left_semi")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        write_daily(daily, path, dynamic=True)
+        written = {r.event_date for r in daily.select("event_date").distinct().collect()}
+    finally:
+        daily.unpersist()
+    empty_daily_dates(spark, sorted(r.event_date for r in found if r.event_date not in written),
+                      path)
     return dates
 
 
+def empty_daily_dates(spark: SparkSession, dates, path: str) -> None:
+    """Overwrite the stored daily partitions of ``dates`` with no rows.
+
+    A dynamic partition overwrite only replaces partitions it writes rows to, so a date
+    that lost all its rows is cleared with a static-partition ``INSERT OVERWRITE`` that
+    selects nothing. The table registered over ``path`` for this has a name of its own
+    and is dropped afterwards; dropping a table with a location keeps its files.
+    """
+    if not dates:
+        return
+    name = "daily_activity_" + run_id().replace("-", "_").lower()
+    spark.sql(f"CREATE TABLE {name} (device_type STRING, geo_country STRING, "
+              f"events BIGINT, users BIGINT, event_date DATE) USING parquet "
+              f"PARTITIONED BY (event_date) LOCATION '{path}'")
+    try:
+        for d in dates:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (event_date = DATE'{d.isoformat()}') "
+                      f"SELECT CAST(NULL AS STRING), CAST(NULL AS STRING), "
+                      f"CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def ingest_then_refresh(spark: SparkSession, lines: DataFrame, existing: Raw,
                         warehouse: Warehouse, raise_on_failure: bool = True) -> DataFrame:
     """Ingest delivered lines into the raw layer, then rebuild and replace all marts.
