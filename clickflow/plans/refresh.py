@@ -148,7 +148,8 @@ def rows_for_dates(raw: Raw, dates: DataFrame) -> Raw:
     """
     b = raw.browser
     dated = b.withColumn("_d", event_date(F.col("event_timestamp")))
-    keys = dated.join(dates.withColumnRenamed("event_date", "_d"), "_d", "left_semi") \
+    wanted = dates.select(F.col("event_date").alias("_w"))
+    keys = dated.join(wanted, dated["_d"].eqNullSafe(wanted["_w"]), "left_semi") \
                 .select("event_id").distinct()
     browser = b.join(keys, "event_id", "left_semi")
     clicks = browser.select("click_id").distinct()
@@ -194,20 +195,22 @@ def refresh_daily(spark: SparkSession, old: Raw, new: Raw, path: str) -> DataFra
     everything = old.union(new)
     scoped = rows_for_dates(everything, dates)
     wide = wide_events(scoped)
-    daily = (daily_activity(wide).join(dates, "event_date", "left_semi")
+    computed = daily_activity(wide)
+    wanted = dates.select(F.col("event_date").alias("_w"))
+    daily = (computed.join(wanted, computed["event_date"].eqNullSafe(wanted["_w"]), "left_semi")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         write_daily(daily, path, dynamic=True)
         written = {r.event_date for r in daily.select("event_date").distinct().collect()}
     finally:
         daily.unpersist()
-    empty_daily_dates(spark, sorted(r.event_date for r in found if r.event_date not in written),
-                      path)
+    emptied = [r.event_date for r in found if r.event_date not in written]
+    empty_daily_dates(spark, emptied, path)
     return dates
 
 
 def empty_daily_dates(spark: SparkSession, dates, path: str) -> None:
-    """Overwrite the stored daily partitions of ``dates`` with no rows.
+    """Overwrite the stored daily partitions of ``dates`` (None for NULL) with no rows.
 
     A dynamic partition overwrite only replaces partitions it writes rows to, so a date
     that lost all its rows is cleared with a static-partition ``INSERT OVERWRITE`` that
@@ -222,7 +225,8 @@ def empty_daily_dates(spark: SparkSession, dates, path: str) -> None:
               f"PARTITIONED BY (event_date) LOCATION '{path}'")
     try:
         for d in dates:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (event_date = DATE'{d.isoformat()}') "
+            value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (event_date = {value}) "
                       f"SELECT CAST(NULL AS STRING), CAST(NULL AS STRING), "
                       f"CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) WHERE false")
     finally:
