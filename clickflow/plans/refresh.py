@@ -220,9 +220,10 @@ def empty_daily_dates(spark: SparkSession, dates, path: str) -> None:
     if not dates:
         return
     name = "daily_activity_" + run_id().replace("-", "_").lower()
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} (device_type STRING, geo_country STRING, "
               f"events BIGINT, users BIGINT, event_date DATE) USING parquet "
-              f"PARTITIONED BY (event_date) LOCATION '{path}'")
+              f"PARTITIONED BY (event_date) LOCATION '{location}'")
     try:
         for d in dates:
             value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
