@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickflow.plans.workspace import store
@@ -18,7 +18,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = _least_neighbour(both).select("u", F.least("u", "low").alias("low"))
     return (both.join(low, "u").where("v > u")
-            .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+            .select(F.col("v").alias("u"), F.col("low").alias("v")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -41,14 +41,17 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     step is aggregations and inner joins, so the links of a node with very many neighbours
     are spread over tasks, and its result is stored in the shared folder.
     """
-    links = store(
-        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .where("u > v").distinct(), "components")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        before = state
-        links = store(_small_star(_large_star(links)), "components")
+    links = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where("u > v").distinct())
+    before, state = None, {}
+    while state != before:
+        before, seen = state, Observation()
+        links = store(
+            links.observe(seen, F.count("*").alias("links"),
+                          F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")),
+            "components")
+        state = seen.get
+        stars, links = links, _small_star(_large_star(links))
+    return (stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(stars.select(F.col("v").alias("node"), F.col("v").alias("component"))
+                         .distinct()))
