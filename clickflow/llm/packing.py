@@ -12,6 +12,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,13 +26,19 @@ END_ID = 0
 #: Remainders that a task packs at once. This bounds its memory; all of them are packed.
 BLOCK = 8192
 
-#: Distinct words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 300_000
+#: Distinct words whose ids a worker process remembers before it starts anew: about 150 MB.
+CACHED_WORDS = 600_000
 
-#: A word with the white space before it. Byte-level tokenizers never join a word to white
-#: space after it, so these parts have the same ids alone as in the text. Rare white space
-#: (other than ASCII) stays inside a part.
-_PART = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
+#: Letters that every byte-level tokenizer takes for letters.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f" ?[{_LETTERS}]+")
+
+#: A plain word before ASCII punctuation or white space, or any word with the white space
+#: before it. Byte-level tokenizers never join such a part to what follows, so parts have the
+#: same ids alone as in the text. Rare white space (other than ASCII) and apostrophes stay
+#: inside a part.
+_PART = re.compile(rf"{_PLAIN.pattern}(?=[\x00-&(-@\[-`{{-\x7f]|\Z)"
+                   r"|\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -43,9 +50,17 @@ class WordIds(dict):
     def __init__(self, tokenizer_path: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        letters = re.findall(f"[ {_LETTERS}]", "".join(map(chr, range(256))))
+        as_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.symbols = str.maketrans({c: as_bytes(c)[0][0] for c in letters})
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        if _PLAIN.fullmatch(part):
+            found = [token.id for token in self.model.tokenize(part.translate(self.symbols))]
+        else:
+            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        ids = np.array(found, "<u4").tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[part] = ids
@@ -55,6 +70,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, _PART.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_path: str) -> WordIds:
+    """The ids that this worker process shares between its tasks."""
+    return WordIds(tokenizer_path)
+
+
 def closest_filling(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many of each length to take so that their sum comes closest to ``capacity``.
 
@@ -161,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None,
         rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"]))
         columns = [field.split()[0] for field in SCHEMA.split(", ")]
         first_id = TaskContext.get().partitionId() << 33
-        for pieces in pack_rows(rows, WordIds(path).encode, capacity, first_id):
+        for pieces in pack_rows(rows, word_ids(path).encode, capacity, first_id):
             yield pd.DataFrame(pieces, columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(pack, SCHEMA)
