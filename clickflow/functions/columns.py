@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The error of ``event_date`` begins so.
+BAD_DATE = "event_timestamp is not a yyyy-MM-dd date"
+
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # yyyy-MM-dd, a space or 'T', HH:mm:ss, optional 1-6 fraction digits, optional 'Z'.
 _EVENT_TIME_TEXT = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?Z?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?Z?\z"
 )
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def date_or_null(text: Column) -> Column:
@@ -32,7 +35,7 @@ def event_date(text: Column) -> Column:
     parsed = date_or_null(text)
     return F.when(
         text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("event_timestamp is not a yyyy-MM-dd date: "), text)),
+        F.raise_error(F.concat(F.lit(BAD_DATE + ": "), text)),
     ).otherwise(parsed)
 
 
@@ -99,4 +102,4 @@ def plain_decimal(text: Column) -> Column:
 
 def tag_normal_form(text: Column) -> Column:
     """Campaign tag without outer U+0020 spaces, lower-cased without locale rules."""
-    return F.lower(F.regexp_replace(text, r"^ +| +$", ""))
+    return F.lower(F.trim(text))

@@ -17,6 +17,7 @@ pandas UDF over accepted lines only.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -46,8 +47,15 @@ _STRICT = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "allowNonNumericNumbers": "true",
+    "maxNumLen": str(2**31 - 1),
 }
 
+# The JSON reader takes INF and signed forms for infinity, which are not JSON even by the
+# usual extension (NaN, Infinity, -Infinity). They are looked for outside strings.
+_ESCAPED = r"\\."
+_STRING = '"[^"]*"'
+_NO_NUMBER = r"INF|\+I|\+N|-N"
+
 
 def stripped(line: Column) -> Column:
     """The line without surrounding white space."""
@@ -57,12 +65,13 @@ def stripped(line: Column) -> Column:
 def json_status(line: Column) -> Column:
     """'accepted', 'malformed' or 'not_object' for one delivered line.
 
-    A NULL line is malformed, like a blank one.
+    A NULL line is malformed, like a blank one, and so is one nested over 1,000 deep.
     """
     body = stripped(line)
+    bare = F.regexp_replace(F.regexp_replace(body, _ESCAPED, ""), _STRING, "")
     wrapped = F.concat(F.lit("["), body, F.lit("," + _MARKER_JSON + "]"))
     parts = F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT)
-    one_value = (F.size(parts) == 2) & (F.element_at(parts, 2) == F.lit(_MARKER_JSON))
+    one_value = (F.size(parts) == 2) & (F.element_at(parts, 2) == F.lit(_MARKER_JSON)) & ~bare.rlike(_NO_NUMBER)
     return (
         F.when(F.coalesce(one_value, F.lit(False)) & body.startswith("{"), F.lit(ACCEPTED))
         .when(F.coalesce(one_value, F.lit(False)), F.lit(NOT_OBJECT))
@@ -100,14 +109,15 @@ def _as_text(value) -> str:
     return _to_json_text(value)
 
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
+
 def _decode_one(line, names) -> tuple:
-    try:
-        obj = json.loads(line, parse_float=_Literal, parse_int=_Literal, parse_constant=_Literal)
-    except (TypeError, ValueError):
-        obj = None
+    """The named members of one accepted line; anything but a JSON object is an error."""
+    obj = json.loads(line, parse_float=_Literal, parse_int=_Literal, parse_constant=_Literal)
     if not isinstance(obj, dict):
-        return tuple("" for _ in names)
-    return tuple(_as_text(obj.get(n)) for n in names)
+        raise ValueError(f"not a JSON object: {line[:200]!r}")
+    return tuple(_HALF_PAIR.sub("\ufffd", _as_text(obj.get(n))) for n in names)
 
 
 def member_texts(line: Column, names: list[str]) -> Column:
@@ -115,7 +125,8 @@ def member_texts(line: Column, names: list[str]) -> Column:
 
     Members match by exact name and a repeated name takes its last value. A string
     gives its value, a number its literal as written, true/false 'true'/'false', an
-    object or array its JSON text; an absent member or null gives ''.
+    object or array its JSON text; an absent member or null gives ''. Half of a surrogate
+    pair, which truncated text can leave behind, becomes U+FFFD. Pass accepted lines only.
     """
     names = list(names)
     schema = T.StructType([T.StructField(n, T.StringType(), False) for n in names])

@@ -35,7 +35,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 
 def mapped_lines(lines: DataFrame) -> DataFrame:
-    """Lines of mapped files only, each with its topic and status."""
+    """Lines of mapped files only, each with its topic and status.
+
+    Lines that have both already are returned as they are, so a stored result can serve
+    every function below without parsing the lines again.
+    """
+    if {"topic", "status"} <= set(lines.columns):
+        return lines
     return validate_lines(route_topics(lines).where(F.col("topic").isNotNull()))
 
 

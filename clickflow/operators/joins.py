@@ -9,8 +9,8 @@ Two modes decide what a missing value is:
 * ``"null"``: raw '' is read as NULL, unmatched columns stay NULL and NULL keys match
   nothing, as standard SQL would have it.
 
-The row-level joins below return one row per joined row; each is a ``left_join`` so a
-hot key on either side can be split. The marts instead use
+The row-level joins below return one row per joined row. Joins on event id are a
+``left_join``, so a hot key on either side can be split. The marts instead use
 ``click_dimensions``: device and geo rows reduced to one weighted row per click and
 attribute combination, so a click's fan-out becomes a multiplication instead of rows.
 """
@@ -65,7 +65,8 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     rows. This join is therefore written as an inner join, whose skewed partitions can
     be split on either side, plus the left rows whose key is absent from the right's
     distinct keys (one row per key, so no skew). Right columns are NULL for those rows,
-    exactly as in a left outer join. Both parts read the same left shuffle.
+    exactly as in a left outer join. The left side is read twice for that, so joins whose
+    right side has no hot key use a plain left join.
     """
     matched = left.join(right, left[left_key] == right[right_key], "inner")
     keys = right.select(F.col(right_key).alias("_right_key")).distinct()
@@ -78,7 +79,7 @@ def join_device(browser: DataFrame, device: DataFrame, missing: str = EMPTY) ->
     """Every browser event with the device attributes of its click, one row per match."""
     d = joinable(device, "click_id", missing).select(
         F.col("click_id").alias("_d_click"), "os", "os_name", "device_type", "device_is_mobile")
-    j = left_join(browser, d, "click_id", "_d_click")
+    j = browser.join(d, browser["click_id"] == d["_d_click"], "left")
     return j.select(
         "event_id", "click_id", "event_timestamp", "event_type",
         filled("os", missing).alias("os"),
@@ -92,7 +93,7 @@ def join_geo(browser: DataFrame, geo: DataFrame, missing: str = EMPTY) -> DataFr
     """Every browser event with the place of its click, one row per match."""
     cols = ["geo_country", "geo_region_name", "geo_latitude", "geo_longitude", "ip_address"]
     g = joinable(geo, "click_id", missing).select(F.col("click_id").alias("_g_click"), *cols)
-    j = left_join(browser, g, "click_id", "_g_click")
+    j = browser.join(g, browser["click_id"] == g["_g_click"], "left")
     return j.select(
         "event_id", "click_id", "event_timestamp", *[filled(c, missing).alias(c) for c in cols])
 
@@ -156,17 +157,17 @@ def attribute_visits(location: DataFrame, browser: DataFrame, device: DataFrame,
     up keyless device and geo rows. One row per joined row.
 
     The raw tables repeat click ids, so one click can own many device and many geo
-    rows. Device and geo are joined one after the other, each with ``left_join``, so
-    a hot click is split by adaptive execution in both joins rather than pairing its
-    device and geo rows in a single task.
+    rows. Device and geo are joined one after the other. A click is hot on the side of its
+    visits, which adaptive execution can split in a left join. It does so only where each
+    join has a shuffle of its own, so the second join's key is written as another expression.
     """
     visits = join_browser(location, browser, missing)
     d = joinable(device, "click_id", missing).select(
         F.col("click_id").alias("_d_click"), "device_type", "os_name")
     g = joinable(geo, "click_id", missing).select(
         F.col("click_id").alias("_g_click"), "geo_country", "geo_region_name")
-    with_device = left_join(visits, d, "click_id", "_d_click")
-    j = left_join(with_device, g, "click_id", "_g_click")
+    with_device = visits.join(d, F.col("click_id") == F.col("_d_click"), "left")
+    j = with_device.join(g, F.concat("click_id", F.lit("")) == F.col("_g_click"), "left")
     return j.select(
         "event_id", "page_url_path", "utm_source", "utm_medium", "utm_campaign", "click_id",
         *[filled(c, missing).alias(c) for c in
@@ -180,7 +181,8 @@ def click_dimensions(device: DataFrame, geo: DataFrame, device_cols, geo_cols,
 
     Device and geo rows are first counted per (click, attributes), then paired per
     click. ``weight`` is how many joined rows one event of the click becomes for that
-    combination: device count times geo count, a missing side counting once. Output
+    combination: device count times geo count, a missing side counting once. A hot click's
+    rows are few here, since they are bounded by its attribute values, not its traffic. Output
     key ``_dims_click``; at most one row per click and distinct attribute pair.
     """
     d = (joinable(device, "click_id", missing)

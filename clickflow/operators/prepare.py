@@ -65,21 +65,12 @@ def normalize_geo(df: DataFrame) -> DataFrame:
               .withColumn("longitude", plain_decimal(F.col("geo_longitude"))))
 
 
-# A lookup joined by broadcast must stay under this many rows; above it the join
-# shuffles both sides like any other.
-BROADCAST_LOOKUP_MAX_ROWS = 100_000
-
-
-def lookup_enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
-                  max_broadcast_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> DataFrame:
+def lookup_enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left-join a lookup on exact key text; unmatched lookup columns stay NULL.
 
-    The lookup is broadcast only after counting it under ``max_broadcast_rows``;
-    otherwise the planner chooses the join from table statistics.
+    Spark broadcasts the lookup if its size in bytes allows.
     """
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    right = F.broadcast(lookup) if small else lookup
-    right = right.withColumnRenamed(right_on, "_lookup_key")
+    right = lookup.withColumnRenamed(right_on, "_lookup_key")
     out = df.join(right, df[left_on] == right["_lookup_key"], "left")
     return out.drop("_lookup_key")
 

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow import schemas as S
+from clickflow.functions.columns import BAD_DATE
 from clickflow.operators import ingest as I
 from clickflow.operators.arrivals import late_arrivals as _late_arrivals
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
 from clickflow.operators import prepare as P
+from clickflow.operators import visitors as V
 from clickflow.operators.daily import campaign_daily as _campaign_daily
 from clickflow.operators.daily import daily_activity as _daily, daily_activity_by_continent as _by_continent
 from clickflow.plans import layers as L
 from clickflow.plans import refresh as R
-from clickflow.plans.workspace import new_run_dir, now_seconds, run_id
+from clickflow.plans.workspace import new_run_dir, now_seconds, run_id, store
 from clickflow.sources.tables import Raw, read_countries, read_lines, read_raw, read_raw_tables
 from clickflow.sources.transports import DirectoryTransport, transport_from_conf
 from clickflow.streaming import raw_stream as ST
@@ -94,21 +96,41 @@ decode_device_events = _decode(S.DEVICE)
 decode_geo_events = _decode(S.GEO)
 
 
+def _publish_checked(spark: SparkSession, lines: DataFrame, wh: L.Warehouse) -> DataFrame:
+    """Classify delivered lines once, then quarantine and publish them; the stored lines."""
+    checked = store(I.mapped_lines(lines), "checked_lines")
+    I.rejected_lines(checked).write.mode("errorifexists").parquet(wh.quarantine("send"))
+    DirectoryTransport(wh.topics()).publish(I.accepted_messages(checked))
+    return checked
+
+
 def send_files_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and publish delivered lines; return the messages the topics then hold.
 
-    Rejected lines go to quarantine, accepted lines are published to their entity's
-    topic, and sent/error totals are observed while publishing.
+    Rejected lines go to quarantine, accepted lines are published to their entity's topic,
+    and sent and error totals are logged. An entity without a file has an empty topic.
     """
     wh = _warehouse(spark, "send_files_to_topics")
+    checked = _publish_checked(spark, read_lines(spark, tables_dir), wh)
+    _log_totals("send_files_to_topics", I.ingest_totals(I.ingest_counts(checked)))
+    return DirectoryTransport(wh.topics()).read(spark, S.ENTITIES).select("topic", "value")
+
+
+def publish_each_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every delivered folder; how each of its four entity files ended.
+
+    A folder that lacks an entity's file has status 'missing' for it; the others are sent.
+    """
+    folder = F.regexp_extract("file_path", r"(?s)^(.*)/[^/]*$", 1).alias("delivery")
     lines = read_lines(spark, tables_dir)
-    I.rejected_lines(lines).write.mode("errorifexists").parquet(wh.quarantine("send"))
-    transport = DirectoryTransport(wh.topics())
-    transport.publish(I.accepted_messages(lines))
-    report = wh.root + "/reports/ingest_counts"
-    I.ingest_counts(lines).write.mode("errorifexists").parquet(report)
-    _log_totals("send_files_to_topics", I.ingest_totals(spark.read.parquet(report)))
-    return transport.read(spark, S.ENTITIES).select("topic", "value")
+    checked = _publish_checked(spark, lines, _warehouse(spark, "publish_each_delivery"))
+    counts = I.ingest_counts(checked).select(folder, "topic", "sent", "errors")
+    expected = lines.select(folder).distinct().withColumn(
+        "topic", F.explode(F.array(*map(F.lit, S.ENTITIES))))
+    return expected.join(counts, ["delivery", "topic"], "left").select(
+        "delivery", "topic",
+        F.when(F.col("sent").isNull(), F.lit("missing")).otherwise(F.lit("sent")).alias("status"),
+        "sent", "errors")
 
 
 def publish_broker_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +207,7 @@ def _stream_job(entity: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh = _warehouse(spark, f"stream_{entity}")
         transport = _publish_topics(spark, tables_dir, wh)
-        query = ST.stream_to_raw(spark, entity, transport, wh, max_files_per_trigger=1)
+        query = ST.stream_to_raw(spark, entity, transport, wh)
         query.awaitTermination()
         schema = S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType())
         return spark.read.schema(schema).parquet(wh.raw(entity, "stream"))
@@ -204,9 +226,7 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest counts kept by a streaming query over the delivered lines."""
     wh = _warehouse(spark, "stream_ingest_counts")
     lines = (spark.readStream.schema(S.LINES_SCHEMA)
-             .option("pathGlobFilter", "event_lines.parquet")
-             .option("maxFilesPerTrigger", "1")
-             .parquet(tables_dir))
+             .parquet(f"{tables_dir}/event_lines.parque[t]"))  # a stream reads folders or patterns
     out = wh.root + "/counts"
     ST.stream_ingest_counts(lines, out, wh.checkpoint("ingest_counts")).awaitTermination()
     return ST.latest_counts(spark, out).select("file_path", "topic", "sent", "errors")
@@ -367,14 +387,18 @@ def mart_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_then_refresh_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest delivered lines, rebuild all marts over old and new rows; the funnel.
+    """Ingest delivered lines, rebuild all marts over old and new rows; the new funnel.
 
-    A mart that cannot be rebuilt (a delivered event without a valid date fails
-    user activity) keeps its previous version; the funnel does not read dates.
+    A delivered event without a valid date fails user activity, which then keeps its
+    previous version; that is logged. Any other failure is raised.
     """
-    R.ingest_then_refresh(spark, read_lines(spark, tables_dir),
-                          read_raw_tables(spark, tables_dir),
-                          _warehouse(spark, "ingest_then_refresh"), raise_on_failure=False)
+    try:
+        R.ingest_then_refresh(spark, read_lines(spark, tables_dir), read_raw_tables(spark, tables_dir),
+                              _warehouse(spark, "ingest_then_refresh"))
+    except R.MartBuildError as err:
+        if set(err.failures) != {"user_activity"} or BAD_DATE not in str(err):
+            raise
+        log.warning("user_activity keeps its previous version: %s", err)
     return spark.table(f"{L.ANALYTICS_DB}.funnel_analysis")
 
 
@@ -383,6 +407,28 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _late_arrivals(read_raw(spark, tables_dir, S.BROWSER))
 
 
+# -- Visitors over time ----------------------------------------------------------------
+
+def sessions_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of every click, split where it was inactive for over 30 minutes."""
+    return V.sessions_by_gap(read_raw(spark, tables_dir, S.BROWSER))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the clicks first seen in a week, how many were active in each later week."""
+    return V.weekly_retention(read_raw(spark, tables_dir, S.BROWSER))
+
+
+def ordered_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry day: clicks that viewed a page, then filled the cart, then purchased."""
+    return V.ordered_funnel_daily(read_raw(spark, tables_dir, S.BROWSER))
+
+
+def resolve_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor behind every click, by shared account and cookie ids."""
+    return V.resolve_visitors(read_raw(spark, tables_dir, S.DEVICE))
+
+
 # -- Daily activity --------------------------------------------------------------------
 
 def _read_daily(spark: SparkSession, path: str) -> DataFrame:

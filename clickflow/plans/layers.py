@@ -150,25 +150,34 @@ def scan_raw_layer(spark: SparkSession, warehouse: Warehouse, base: Raw | None =
                  for e in S.ENTITIES))
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def register_raw_views(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Point ``raw.<entity>`` at everything stored in this warehouse's raw tables.
+
+    The views read new files by themselves. Call this again once a table's first batch or
+    first stream output is there; ``create_layers`` does so at every refresh.
+    """
+    for entity in S.ENTITIES:
+        schema = S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType())
+        columns = ", ".join(f.name for f in schema.fields)
+        paths = [warehouse.raw(entity, w) for w in ("batch", "stream")
+                 if _read_partitioned(spark, warehouse.raw(entity, w), entity) is not None]
+        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in paths] or [
+            "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                                  for f in schema.fields) + " WHERE false"]
+        spark.sql(f"CREATE OR REPLACE VIEW {RAW_DB}.{entity} AS " + " UNION ALL ".join(parts))
 
 
 def create_layers(spark: SparkSession, warehouse: Warehouse) -> None:
     """Declare the ``raw`` and ``analytics`` namespaces, raw tables and marts, idempotently.
 
-    ``raw.<entity>`` is the batch folder of each raw table. Each mart that has no view
+    ``raw.<entity>`` is a view of the whole raw table. Each mart that has no view
     yet gets an empty first version, so ``analytics.<mart>`` is readable (and empty)
     before the first refresh.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DB} LOCATION '{warehouse.root}/catalog/raw'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ANALYTICS_DB} "
               f"LOCATION '{warehouse.root}/catalog/analytics'")
-    for e in S.ENTITIES:
-        schema = S.raw_schema(e).add(S.LOAD_MONTH, T.IntegerType())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {RAW_DB}.{e} ({_ddl(schema)}) USING parquet "
-            f"PARTITIONED BY ({S.LOAD_MONTH}) LOCATION '{warehouse.raw(e)}'")
+    register_raw_views(spark, warehouse)
     for name, schema in MART_SCHEMAS.items():
         if not spark.catalog.tableExists(f"{ANALYTICS_DB}.{name}"):
             path = warehouse.mart_run(name, "initial")

@@ -40,16 +40,14 @@ class MartBuildError(RuntimeError):
 
 
 def refresh_marts(spark: SparkSession, raw: Raw, warehouse: Warehouse,
-                  missing: str = EMPTY, clock: dt.datetime | None = None,
-                  raise_on_failure: bool = True) -> DataFrame:
+                  missing: str = EMPTY, clock: dt.datetime | None = None) -> DataFrame:
     """Rebuild the three marts and replace them safely; return their row counts.
 
     Every mart is written to a new folder first, with one ``_updated_at`` for the run;
     only after all writes are the views switched, each in one catalog update. A mart
     whose build fails keeps its previous complete version (readers never see an
     emptied or partial mart) and the run raises ``MartBuildError`` after switching
-    the marts that did build, unless ``raise_on_failure`` is false. The counts are
-    read back from the stored marts that were replaced.
+    the marts that did build. The counts are read back from the stored marts.
     """
     create_layers(spark, warehouse)
     clock = clock or now_seconds()
@@ -70,12 +68,9 @@ def refresh_marts(spark: SparkSession, raw: Raw, warehouse: Warehouse,
             failures[name] = err
     for name, path in paths.items():
         switch_view(spark, name, path)
-    if failures and raise_on_failure:
+    if failures:
         raise MartBuildError(failures)
-    counts = {name: spark.read.parquet(path) for name, path in paths.items()}
-    if not counts:
-        raise MartBuildError(failures)
-    return table_counts(counts)
+    return table_counts({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def load_lines_to_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
@@ -125,14 +120,15 @@ def affected_dates(old: Raw, new: Raw) -> DataFrame:
 
     A date is affected when a browser row dated on it (old or new) shares its event id
     with a new browser or location row, or its click id with a new device or geo row:
-    a late device or geo row touches every date of its click.
+    a late device or geo row touches every date of its click. Cleaning drops rows with an
+    empty key, so these can't change a date.
     """
     browser = old.browser.unionByName(new.browser).select(
         "event_id", "click_id", "event_timestamp")
     new_events = (new.browser.select("event_id")
-                  .unionByName(new.location.select("event_id")).distinct())
+                  .unionByName(new.location.select("event_id")).where("event_id != ''").distinct())
     new_clicks = (new.device.select("click_id")
-                  .unionByName(new.geo.select("click_id")).distinct())
+                  .unionByName(new.geo.select("click_id")).where("click_id != ''").distinct())
     by_event = browser.join(new_events, "event_id", "left_semi")
     by_click = browser.join(new_clicks, "click_id", "left_semi")
     touched = by_event.unionByName(by_click)
@@ -235,7 +231,7 @@ def empty_daily_dates(spark: SparkSession, dates, path: str) -> None:
 
 
 def ingest_then_refresh(spark: SparkSession, lines: DataFrame, existing: Raw,
-                        warehouse: Warehouse, raise_on_failure: bool = True) -> DataFrame:
+                        warehouse: Warehouse) -> DataFrame:
     """Ingest delivered lines into the raw layer, then rebuild and replace all marts.
 
     The raw layer seen by the refresh is ``existing`` plus everything stored under
@@ -245,7 +241,7 @@ def ingest_then_refresh(spark: SparkSession, lines: DataFrame, existing: Raw,
 
     load_lines_to_raw(spark, lines, warehouse)
     raw = scan_raw_layer(spark, warehouse, base=existing)
-    return refresh_marts(spark, raw, warehouse, raise_on_failure=raise_on_failure)
+    return refresh_marts(spark, raw, warehouse)
 
 
 def load_jsonl_files(spark: SparkSession, inbox: str, warehouse: Warehouse,
@@ -256,7 +252,7 @@ def load_jsonl_files(spark: SparkSession, inbox: str, warehouse: Warehouse,
     missing or unreadable fails on its own and the others still load. Returns one row
     per entity: ``(entity, status, rows, distinct_keys, error)``.
     """
-    from clickflow.sources.jsonl import read_jsonl
+    from clickflow.sources.jsonl import has_files, read_jsonl
 
     clock = clock or now_seconds()
     report = []
@@ -265,13 +261,13 @@ def load_jsonl_files(spark: SparkSession, inbox: str, warehouse: Warehouse,
         try:
             lines = read_jsonl(spark, inbox, pattern=name).withColumn(
                 "line_number", F.lit(None).cast("long"))
-            if not lines.inputFiles():
+            if lines.isEmpty() and not has_files(spark, inbox, name):
                 raise FileNotFoundError(f"no {name} under {inbox}")
             counts, _ = load_lines_to_raw(spark, lines, Warehouse(warehouse.root), clock)
             row = {r.entity: r for r in counts.collect()}.get(entity)
             report.append((entity, "loaded", row.rows if row else 0,
                            row.distinct_keys if row else 0, None))
         except Exception as err:
-            report.append((entity, "failed", 0, 0, str(err).splitlines()[0][:500]))
+            report.append((entity, "failed", 0, 0, str(err)))
     schema = "entity string, status string, rows long, distinct_keys long, error string"
     return spark.createDataFrame(report, schema)

@@ -10,15 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _path_part(root: str) -> str:
-    """The path of a root folder without scheme or authority, and without a final '/'."""
-    path = root
-    if "://" in path:
-        path = path.split("://", 1)[1]
-        path = path[path.index("/"):] if "/" in path else "/"
-    elif path.startswith("file:"):
-        path = path[len("file:"):]
-    return path.rstrip("/")
+def _folder_path(spark: SparkSession, root: str) -> str:
+    """The full path of a folder as its file system writes it, without scheme or host."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().getPath().rstrip("/")
+
+
+def decoded(path: Column) -> Column:
+    """A percent-encoded path as plain text."""
+    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+
+
+def has_files(spark: SparkSession, root: str, pattern: str) -> bool:
+    """Whether any file under ``root`` has a matching name."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(root))
+    return not files.select("path").isEmpty()
 
 
 def read_jsonl(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
@@ -32,8 +40,8 @@ def read_jsonl(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     text = reader.text(root)
-    prefix = _path_part(root) + "/"
-    full = F.col("_metadata.file_path")
+    prefix = _folder_path(spark, root) + "/"
+    full = decoded(F.col("_metadata.file_path"))
     start = F.locate(prefix, full) + F.lit(len(prefix))
     return text.select(
         F.substring(full, start, F.length(full)).alias("file_path"),

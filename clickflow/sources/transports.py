@@ -49,18 +49,18 @@ class DirectoryTransport:
          .parquet(self.root))
 
     def read(self, spark: SparkSession, topics) -> DataFrame:
-        """Every stored message of the given topics, from the earliest one."""
-        frames = [
-            spark.read.schema(_STORED).parquet(self.topic_path(t)).select(
-                F.lit(t).alias("topic"), "value", "timestamp")
-            for t in topics
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Every stored message of the given topics, from the earliest one.
+
+        A topic without messages adds no rows. Only the folders of these topics are read.
+        """
+        stored = spark.read.schema(T.StructType([*_STORED.fields, T.StructField("topic", T.StringType())]))
+        return (stored.parquet(self.root).where(F.col("topic").isin(list(topics)))
+                .select("topic", "value", "timestamp"))
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """New messages of a topic, which may still be empty."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.topic_path(topic))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
         reader = spark.readStream.schema(_STORED)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
