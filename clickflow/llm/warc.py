@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.plans.workspace import store
+
 #: Records per archive file at most. An archive is read whole by one task.
 RECORDS_PER_FILE = 5_000
 
@@ -55,11 +57,14 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     Of records with equal payloads of at least ``min_bytes`` bytes, the one with the largest
     key keeps it (``refers_to`` is NULL); the others refer to its key. Only digests and keys
     are grouped, with partial aggregation, so a payload that a third of all records share is
-    one row when it is joined back, and that join can be split.
+    one row when it is joined back, and that join can be split. Payloads that occur once are
+    left out of it: where few repeat, Spark sees a small table and moves no payload.
     """
     hashed = records.withColumn("payload_digest", payload_digest(F.col("payload")))
-    originals = (hashed.where(F.octet_length("payload") >= min_bytes)
-                 .groupBy("payload_digest").agg(F.max("key").alias("original")))
+    originals = store(hashed.where(F.octet_length("payload") >= min_bytes)
+                      .groupBy("payload_digest").agg(F.max("key").alias("original"),
+                                                     F.count("*").alias("records"))
+                      .where("records > 1").drop("records"), "warc-originals")
     return (hashed.join(originals, "payload_digest", "left")
             .withColumn("refers_to", F.when(F.col("original") != F.col("key"), F.col("original")))
             .drop("original"))
@@ -136,14 +141,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """``records`` with ``payload_bytes`` and ``refers_to``, the key of the original response.
 
-    Revisit records are joined to the response they refer to, which knows the payload's size.
-    A revisit whose response is missing keeps NULL there.
+    Revisit records are joined to the response they refer to, which knows the payload's size;
+    a response refers to itself here, which spreads responses evenly over the join. A revisit
+    whose response is missing keeps NULL there.
     """
     sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
-    originals = (sized.where("record_type = 'response'").groupBy("record_id")
-                 .agg(F.max("payload_bytes").alias("original_bytes"), F.max("key").alias("refers_to"))
-                 .withColumnRenamed("record_id", "refers_to_record"))
-    return (sized.join(originals, "refers_to_record", "left")
-            .withColumn("payload_bytes", F.when(F.col("record_type") == "revisit", F.col("original_bytes"))
-                        .otherwise(F.col("payload_bytes")))
-            .drop("original_bytes"))
+    originals = (sized.where("record_type = 'response'").groupBy(F.col("record_id").alias("original"))
+                 .agg(F.max("payload_bytes").alias("original_bytes"), F.max("key").alias("refers_to")))
+    return (sized.join(originals, F.coalesce("refers_to_record", "record_id") == F.col("original"), "left")
+            .withColumn("payload_bytes", F.col("original_bytes"))
+            .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("refers_to")))
+            .drop("original", "original_bytes"))
