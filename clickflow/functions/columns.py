@@ -58,6 +58,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def utc_hour(ts: Column) -> Column:
+    """A timestamp cut to the full UTC hour, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def load_month(ts: Column) -> Column:
     """Integer yyyymm of a load time in UTC: the raw tables' partition key."""
     day = utc_date(ts)
@@ -76,6 +81,15 @@ def percent(num: Column, den: Column) -> Column:
     return round_half_even(ratio, 2)
 
 
+def approx_distinct(value: Column) -> Column:
+    """About how many distinct texts there are: exact for few, else within some 1%.
+
+    The sketch grows with what it holds, so it stays small where groups are many. It would
+    pass over empty text, so hashes are counted.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
+
+
 # Text forms read as booleans, compared after trimming outer spaces and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")

@@ -112,11 +112,16 @@ def _as_text(value) -> str:
 _HALF_PAIR = re.compile("[\ud800-\udfff]")
 
 
-def _decode_one(line, names) -> tuple:
-    """The named members of one accepted line; anything but a JSON object is an error."""
+def _parse(line) -> dict:
+    """The members of one accepted line; anything but a JSON object is an error."""
     obj = json.loads(line, parse_float=_Literal, parse_int=_Literal, parse_constant=_Literal)
     if not isinstance(obj, dict):
         raise ValueError(f"not a JSON object: {line[:200]!r}")
+    return obj
+
+
+def _decode_one(line, names) -> tuple:
+    obj = _parse(line)
     return tuple(_HALF_PAIR.sub("\ufffd", _as_text(obj.get(n))) for n in names)
 
 
@@ -139,6 +144,27 @@ def member_texts(line: Column, names: list[str]) -> Column:
     return decode(stripped(line))
 
 
+def _kind(value) -> str:
+    if value is None:
+        return "null"
+    return "text" if isinstance(value, str) and not isinstance(value, _Literal) else "other"
+
+
+def member_kinds(line: Column) -> Column:
+    """Map of every top-level member name of a JSON object line to 'null', 'text' or 'other'.
+
+    Escapes in names are resolved, and a repeated name takes its last value. Pass accepted
+    lines only.
+    """
+
+    @F.pandas_udf("map<string, string>")
+    def kinds(lines: pd.Series) -> pd.Series:
+        return pd.Series([{_HALF_PAIR.sub("\ufffd", name): _kind(value)
+                           for name, value in _parse(x).items()} for x in lines], dtype=object)
+
+    return kinds(stripped(line))
+
+
 # The decoder runs in Python workers. Shipping this module's helpers by value means
 # executors need only pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

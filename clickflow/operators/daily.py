@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import event_date
+from clickflow.functions.columns import approx_distinct, event_date
 from clickflow.operators.prepare import lookup_enrich
 
 DAILY_KEYS = ("event_date", "device_type", "geo_country")
@@ -16,10 +16,10 @@ def daily_activity(wide: DataFrame, approx_users: bool = False) -> DataFrame:
 
     ``event_date`` is the first ten characters of the event time (a bad date fails the
     job); '' is an ordinary value of every key and of the click id. Distinct users
-    cannot be summed across rows. With ``approx_users`` they come from HyperLogLog++
-    sketches (1% relative standard deviation) instead of an exact distinct count.
+    cannot be summed across rows. With ``approx_users`` they come from HyperLogLog
+    sketches (about 1% off) instead of an exact distinct count.
     """
-    users = (F.approx_count_distinct("click_id", 0.01) if approx_users
+    users = (approx_distinct(F.col("click_id")) if approx_users
              else F.count_distinct("click_id"))
     return (wide.withColumn("event_date", event_date(F.col("event_timestamp")))
             .groupBy(*DAILY_KEYS)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.functions.columns import bool_from_text
-from clickflow.functions.json_lines import ACCEPTED, json_status, member_texts, stripped
+from clickflow.functions.json_lines import (
+    ACCEPTED, json_status, member_kinds, member_texts, stripped,
+)
 from clickflow.sources.jsonl import file_name
 
 
@@ -62,6 +64,24 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """Per entity and member name: accepted lines that hold it, as null and as text.
+
+    Every column of the entity's raw table has a row, with zeros if no line holds it
+    (``known``); a name that is no column is one that ingest passes over.
+    """
+    accepted = mapped_lines(lines).where(F.col("status") == ACCEPTED)
+    found = (accepted.select(F.col("topic").alias("entity"), F.explode(member_kinds(F.col("line"))).alias("field", "kind"))
+             .groupBy("entity", "field")
+             .agg(F.count("*").alias("lines"), F.count_if(F.col("kind") == "null").alias("nulls"),
+                  F.count_if(F.col("kind") == "text").alias("texts")))
+    columns = lines.sparkSession.createDataFrame(
+        [(e, f, True) for e in S.ENTITIES for f in S.PAYLOAD_FIELDS[e]], "entity string, field string, known boolean")
+    return (found.join(columns, ["entity", "field"], "full")
+            .select("entity", "field", F.coalesce("known", F.lit(False)).alias("known"),
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in ("lines", "nulls", "texts"))))
+
+
 def ingest_totals(counts: DataFrame) -> dict:
     """Sent and error totals over per-file counts (a one-row aggregate)."""
     row = counts.agg(F.sum("sent").alias("sent"), F.sum("errors").alias("errors")).first()

@@ -20,6 +20,7 @@ from clickflow import schemas as S
 from clickflow.functions.columns import BAD_DATE
 from clickflow.operators import ingest as I
 from clickflow.operators.arrivals import late_arrivals as _late_arrivals
+from clickflow.operators.credit import attribute_purchases as _attribute_purchases
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
 from clickflow.operators import prepare as P
@@ -31,6 +32,7 @@ from clickflow.plans import refresh as R
 from clickflow.plans.workspace import new_run_dir, now_seconds, run_id, store
 from clickflow.sources.tables import Raw, read_countries, read_lines, read_raw, read_raw_tables
 from clickflow.sources.transports import DirectoryTransport, transport_from_conf
+from clickflow.streaming import hourly_counts as H
 from clickflow.streaming import raw_stream as ST
 
 
@@ -82,6 +84,11 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+def profile_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the delivered lines of each entity carry, lack or add."""
+    return I.profile_fields(read_lines(spark, tables_dir))
+
+
 def _decode(entity: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return I.decode_lines(read_lines(spark, tables_dir), entity)
@@ -232,6 +239,16 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.latest_counts(spark, out).select("file_path", "topic", "sent", "errors")
 
 
+def stream_hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per hour and type, counted by a streaming query over the browser events."""
+    wh = _warehouse(spark, "stream_hourly_events")
+    events = (spark.readStream.schema(S.raw_schema(S.BROWSER))
+              .parquet(f"{tables_dir}/{S.BROWSER}.parque[t]"))  # a stream reads folders or patterns
+    out = wh.root + "/counts"
+    H.stream_hourly_events(events, out, wh.checkpoint("hourly_events")).awaitTermination()
+    return H.hourly_events(spark, out)
+
+
 # -- Joins, cleaning and normalisation -------------------------------------------------
 
 def join_device_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,6 +446,12 @@ def resolve_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.resolve_visitors(read_raw(spark, tables_dir, S.DEVICE))
 
 
+def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the campaign tags that its visitor last came through."""
+    r = _cleaned(spark, tables_dir)
+    return _attribute_purchases(r.browser, r.location, r.device)
+
+
 # -- Daily activity --------------------------------------------------------------------
 
 def _read_daily(spark: SparkSession, path: str) -> DataFrame:

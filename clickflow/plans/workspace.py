@@ -55,6 +55,12 @@ def store(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if it is not there yet, in whatever store ``path`` names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def now_seconds() -> dt.datetime:
     """The current UTC time truncated to whole seconds: one clock for a whole run."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

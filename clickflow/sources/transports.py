@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.plans.workspace import make_folder
+
 _STORED = T.StructType([
     T.StructField("value", T.BinaryType(), True),
     T.StructField("timestamp", T.TimestampType(), True),
@@ -59,8 +61,7 @@ class DirectoryTransport:
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """New messages of a topic, which may still be empty."""
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self.topic_path(topic))
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+        make_folder(spark, self.topic_path(topic))
         reader = spark.readStream.schema(_STORED)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
