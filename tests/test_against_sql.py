@@ -5,6 +5,7 @@ import os
 import pytest
 
 from clickflow.operators import arrivals as A
+from clickflow.operators import credit as C
 from clickflow.operators import daily as D
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
@@ -13,6 +14,7 @@ from clickflow.operators import ingest as I
 from clickflow.plans import jobs
 from clickflow.plans import layers as L
 from clickflow.sources.tables import read_raw_tables
+from clickflow.streaming import hourly_counts as H
 from tests.helpers import df_bag, duck_dir
 
 PAIRS = [
@@ -37,6 +39,8 @@ PAIRS = [
     (jobs.daily_activity_by_continent, D.DAILY_ACTIVITY_BY_CONTINENT_SQL),
     (jobs.late_arrivals, A.LATE_ARRIVALS_SQL),
     (jobs.campaign_daily, D.CAMPAIGN_DAILY_SQL),
+    (jobs.attribute_purchases, C.ATTRIBUTE_PURCHASES_SQL),
+    (jobs.stream_hourly_events, H.HOURLY_EVENTS_SQL),
 ]
 
 
