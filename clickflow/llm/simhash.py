@@ -2,12 +2,14 @@
 
 Fingerprints are cut into so few segments that two close ones agree in some segment up to
 one bit. Each segment is indexed with each of its bits deleted in turn; close fingerprints
-share such a variant, so an equality join finds them and a bit count verifies them.
+share such a variant, so an equality join finds them and a bit count verifies them. Before
+that, fingerprints that differ from all others in too many segments are set aside.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -67,20 +69,40 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def deletion_variants(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``prints`` with one row per deleted bit: ``bit`` and ``rest``, its segment without it.
+def _segments(count: int) -> list[int]:
+    """Masks that cut 64 bits into ``count`` segments."""
+    cuts = [64 * n // count for n in range(count + 1)]
+    return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
 
-    ``segment`` masks the segment. Two fingerprints that differ in at most ``max_bits`` bits
-    share a variant in one of the ``max_bits // 2 + 1`` segments.
+
+def deletion_masks(max_bits: int) -> list[int]:
+    """Masks of ``max_bits // 2 + 1`` segments, each with one of its bits deleted in turn.
+
+    Two fingerprints that differ in at most ``max_bits`` bits agree under one of them.
+    """
+    return [segment & ~(1 << bit) for segment in _segments(max_bits // 2 + 1)
+            for bit in range(64) if segment >> bit & 1]
+
+
+def coarse_masks(max_bits: int) -> list[int]:
+    """Masks that leave out ``max_bits`` of ``max_bits + 3`` segments, in every combination.
+
+    Close fingerprints agree under one of them too. They are few and keep more bits than a
+    deletion mask, so they tell cheaply which fingerprints can have a close one at all.
     """
-    parts = max_bits // 2 + 1
-    masks = [sum(1 << b for b in range(64 * p // parts, 64 * (p + 1) // parts)) for p in range(parts)]
-    segment = [next(m for m in masks if m >> bit & 1) for bit in range(64)]
-    return prints.select(
-        "fp", F.posexplode(F.array(*(
-            F.struct(F.col("fp").bitwiseAND(F.lit(_signed(m & ~(1 << bit)))).alias("rest"),
-                     F.lit(_signed(m)).alias("segment"))
-            for bit, m in enumerate(segment)))).alias("bit", "v")).select("fp", "bit", "v.*")
+    return [sum(kept) for kept in combinations(_segments(max_bits + 3), 3)]
+
+
+def _agreeing(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """``(mask, rest, fp, members)`` where several fingerprints have equal ``rest`` under a mask.
+
+    Groups are counted before their members are looked up, so none is gathered in one task.
+    """
+    variants = prints.select("fp", F.posexplode(F.array(*(
+        F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in masks))).alias("mask", "rest"))
+    shared = store(variants.groupBy("mask", "rest").agg(F.count("*").alias("members"))
+                   .where("members > 1"), "simhash-variants")
+    return store(variants.join(shared, ["mask", "rest"]), "simhash-members")
 
 
 def _links_in_crowds(prints: DataFrame) -> DataFrame:
@@ -103,14 +125,12 @@ def close_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    variants = deletion_variants(prints, max_bits)
-    shared = store(variants.groupBy("bit", "rest").agg(F.count("*").alias("members"))
-                   .where("members > 1"), "simhash-variants")
-    members = store(variants.join(shared, ["bit", "rest"]), "simhash-members")
+    candidates = _agreeing(prints, coarse_masks(max_bits)).select("fp").distinct()
+    members = _agreeing(candidates, deletion_masks(max_bits))
     few = members.where(F.col("members") <= CROWD)
-    a, b = few.alias("a"), few.select("bit", "rest", F.col("fp").alias("other")).alias("b")
+    a, b = few.alias("a"), few.select("mask", "rest", F.col("fp").alias("other")).alias("b")
     differing = F.col("fp").bitwiseXOR(F.col("other"))
-    pairs = (a.join(b, ["bit", "rest"])
+    pairs = (a.join(b, ["mask", "rest"])
              .where((F.col("fp") < F.col("other")) & (F.bit_count(differing) <= max_bits))
              .select(F.col("fp").alias("a"), F.col("other").alias("b")))
     crowded = members.where(F.col("members") > CROWD).select("fp").distinct()
