@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from clickflow.plans.workspace import store
 
-#: Records per archive file at most. An archive is read whole by one task.
-RECORDS_PER_FILE = 5_000
+#: Records per archive file at most. An archive is read whole by one task: with pages of
+#: 100 KB that is 100 MB at a time.
+RECORDS_PER_FILE = 1_000
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
