@@ -144,9 +144,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Revisit records are joined to the response they refer to, which knows the payload's size;
     a response refers to itself here, which spreads responses evenly over the join. A revisit
-    whose response is missing keeps NULL there.
+    whose response is missing keeps NULL there. Everything but the payloads is stored first, so
+    that the archives are read once.
     """
-    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    sized = store(records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+                  .drop("payload"), "warc-headers")
     originals = (sized.where("record_type = 'response'").groupBy(F.col("record_id").alias("original"))
                  .agg(F.max("payload_bytes").alias("original_bytes"), F.max("key").alias("refers_to")))
     return (sized.join(originals, F.coalesce("refers_to_record", "record_id") == F.col("original"), "left")
