@@ -70,7 +70,9 @@ RULES = [
 SCHEMA = "doc_id long, licence string, start long, end long, statement string, sentences array<string>"
 
 #: A part of a sentence: up to a line break, or to a mark that white space or the end follows.
-_PART = re.compile(r"[^\n]*?(?:[.!?:](?=\s|$)|(?=\n)|$)\s*")
+#: The number, letter or ``o`` that begins a list item is a part of its own, held by the group.
+_PART = re.compile(r"([^\w\n]*(?:(?:\d{1,2}|[ivxIVX]{2,5}|[^\W\d_])[.)\]]|o)(?=\s)\s*)"
+                   r"|[^\n]*?(?:[.!?:](?=\s|$)|(?=\n)|$)\s*")
 _NORMAL = re.compile(r"[^\W_]+")
 
 
@@ -98,13 +100,14 @@ class LicenceRules:
         self.longest = max(map(len, self.table))
 
     def known_sentences(self, text: str) -> Iterator[tuple[int, int, int, str]]:
-        """``(part, start, end, identifier)`` of each known sentence, in text order.
+        """``(part, end, from, to, identifier)`` of each known sentence, in text order.
 
-        ``part`` counts parts that hold words; ``end`` is one more than the last part's. A
-        sentence may run over several lines, so parts are joined until they are longer than
-        any known sentence. The longest known one is taken.
+        ``part`` counts parts that hold words; ``end`` is the part that follows, not counting
+        the numbers and letters of list items. A sentence may run over several lines, so parts
+        are joined until they are longer than any known sentence. The longest known one is
+        taken.
         """
-        parts = [(m.start(), m.end(), n) for m in _PART.finditer(text) if (n := normalise(m[0]))]
+        parts = [(m.start(), m.end(), n, m[1]) for m in _PART.finditer(text) if (n := normalise(m[0]))]
         at = 0
         while at < len(parts):
             found, joined = None, ""
@@ -116,7 +119,10 @@ class LicenceRules:
                     if joined in self.table:
                         found = (end + 1, self.table[joined])
             if found:
-                yield at, found[0], parts[at][0], parts[found[0] - 1][1], found[1]
+                after = found[0]
+                while after < len(parts) and parts[after][3]:
+                    after += 1
+                yield at, after, parts[at][0], parts[found[0] - 1][1], found[1]
                 at = found[0]
             else:
                 at += 1
@@ -124,7 +130,7 @@ class LicenceRules:
     def statements(self, text: str) -> Iterator[tuple]:
         """``(licence, start, end, statement, sentences)`` of each licence that a rule names.
 
-        A rule's sentences must follow one another without other text between them.
+        A rule's sentences must follow one another with nothing but list numbers between them.
         Known sentences that no rule fits are passed over.
         """
         known = list(self.known_sentences(text))
