@@ -8,13 +8,57 @@ licence is named by what it says, also where only its notice or a single sentenc
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import chain, product, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+#: GNU licences by name, with the start of their identifiers and their versions.
+GNU = [
+    ("GNU General Public License", "gpl", "2|3"),
+    ("GNU Library General Public License", "lgpl", "2"),
+    ("GNU Lesser General Public License", "lgpl", "2.1|3"),
+    ("GNU Affero General Public License", "agpl", "3"),
+]
+
+#: Licences that a sentence like "Licensed under the MIT License." names in full.
+NAMED = [
+    ("the {MIT|ISC|BSD} License", "{}-named"),
+    ("the BSD {2|3|4}-Clause License", "bsd-{}-named"),
+    ("the {2|3|4}-Clause BSD License", "bsd-{}-named"),
+    ("the Apache License, Version 2.0", "apache-named"),
+    ("the Apache License 2.0", "apache-named"),
+    ("the Apache 2.0 License", "apache-named"),
+    ("the Mozilla Public License, version 2.0", "mpl-named"),
+    ("the Mozilla Public License 2.0", "mpl-named"),
+    ("the Unlicense", "unlicense-named"),
+    *((f"the {name}{version} {{{versions}}}", f"{key}-{{}}-named")
+      for name, key, versions in GNU for version in (", version", "")),
+    *((f"the {name}{version} {{{versions}}} or later", f"{key}-{{}}-or-later-named")
+      for name, key, versions in GNU for version in (", version", "")),
+    ("CC0 {1|4}.0", "cc0-{}-named"),
+    ("{CC BY|CC BY-SA|CC BY-NC|CC BY-ND|CC BY-NC-SA|CC BY-NC-ND} {1|2|3|4}.0", "{}-{}-named"),
+    ("{CC BY|CC BY-SA|CC BY-NC|CC BY-ND|CC BY-NC-SA|CC BY-NC-ND} {2.5}", "{}-{}-named"),
+    *((f"{article} Creative Commons {name} {version} License", f"cc-{key}-{{}}-named")
+      for article in ("a", "the")
+      for name, key in [("Attribution", "by"), ("Attribution-ShareAlike", "by-sa"),
+                        ("Attribution-NonCommercial", "by-nc"),
+                        ("Attribution-NoDerivatives", "by-nd"), ("Attribution-NoDerivs", "by-nd"),
+                        ("Attribution-NonCommercial-ShareAlike", "by-nc-sa"),
+                        ("Attribution-NonCommercial-NoDerivatives", "by-nc-nd"),
+                        ("Attribution-NonCommercial-NoDerivs", "by-nc-nd")]
+      for version in ("{1|2|3|4}.0", "{2.5}", "{4}.0 International", "{3}.0 Unported",
+                      "{1|2}.0 Generic", "{2.5} Generic")),
+]
+
+#: What licensed works call themselves.
+WORKS = ["program", "library", "software", "file"]
+
 #: Licence sentences and their identifiers. ``{...}`` stands for one of the listed values,
-#: which the identifier repeats. Case, punctuation and line breaks do not matter.
+#: which the identifier repeats, and ``<name>`` for any name of up to ``LONGEST_NAME``
+#: characters. Case, punctuation and line breaks do not matter.
 SENTENCES = [
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:", "mit-grant"),
     ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit-notice"),
@@ -22,59 +66,86 @@ SENTENCES = [
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "bsd-grant"),
     ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.", "bsd-source"),
     ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.", "bsd-binary"),
-    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", "bsd-names"),
-    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version {2|3} of the License, or (at your option) any later version.", "gpl-{}-or-later-grant"),
-    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version {2|3} as published by the Free Software Foundation.", "gpl-{}-grant"),
-    ("This work is licensed under the GNU General Public License, version {2|3}.", "gpl-{}-named"),
-    ("Licensed under the GNU General Public License, version {2|3}.", "gpl-{}-named"),
-    ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", "gpl-warranty"),
+    ("All advertising materials mentioning features or use of this software must display the following acknowledgement:", "bsd-advertising"),
+    *((f"Neither the {names} of <name> nor the {others} may be used to endorse or promote products derived from this software without specific prior written permission.", "bsd-names")
+      for names in ("name", "names")
+      for others in ("names of its contributors", "names of their contributors", "names of contributors")),
+    *((f"The {names} of <name> may not be used to endorse or promote products derived from this software without specific prior written permission.", "bsd-names")
+      for names in ("name", "names")),
+    *((f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} {terms}", f"{key}-{{}}-{kind}")
+      for work in WORKS for name, key, versions in GNU for terms, kind in [
+          (f"as published by the Free Software Foundation, either version {{{versions}}} of the License, or (at your option) any later version.", "or-later-grant"),
+          (f"as published by the Free Software Foundation; either version {{{versions}}}, or (at your option) any later version.", "or-later-grant"),
+          (f"as published by the Free Software Foundation, version {{{versions}}} of the License.", "grant"),
+          (f"as published by the Free Software Foundation, version {{{versions}}}.", "grant"),
+          (f"version {{{versions}}} as published by the Free Software Foundation.", "grant")]),
+    *((f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", "gpl-warranty")
+      for work in WORKS),
     ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.", "apache-grant"),
-    ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "apache-copy"),
-    ("Licensed under the Apache License, Version 2.0.", "apache-named"),
-    ("Released under the {MIT|ISC|BSD} License.", "{}-named"),
-    ("Licensed under the {MIT|ISC|BSD} License.", "{}-named"),
-    ("Licensed under {CC0|CC BY|CC BY-SA|CC BY-NC|CC BY-ND|CC BY-NC-SA|CC BY-NC-ND} 4.0.", "{}-4-named"),
-    ("This work is licensed under {CC0|CC BY|CC BY-SA|CC BY-NC|CC BY-ND|CC BY-NC-SA|CC BY-NC-ND} 4.0.", "{}-4-named"),
+    *((f"You may obtain a copy of the License at {http}://www.apache.org/licenses/LICENSE-2.0", "apache-copy")
+      for http in ("http", "https")),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-grant"),
+    *((f"If a copy of the MPL was not distributed with this file, You can obtain one at {http}://mozilla.org/MPL/2.0/.", "mpl-copy")
+      for http in ("http", "https")),
+    ("This is free and unencumbered software released into the public domain.", "unlicense-grant"),
+    ("Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.", "unlicense-use"),
+    *((f"{start} under {name}.", key) for name, key in NAMED
+      for start in ("Licensed", "Released", "Distributed", "This work is licensed",
+                    *(f"This {work} is {done}" for work in WORKS
+                      for done in ("licensed", "released", "distributed")))),
 ]
 
 #: Sequences of sentence identifiers and the licence they state. The first that fits decides.
 RULES = [
     (("mit-grant", "mit-notice"), "MIT"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"), "BSD-4-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
-    (("gpl-2-or-later-grant", "gpl-warranty"), "GPL-2.0-or-later"),
-    (("gpl-3-or-later-grant", "gpl-warranty"), "GPL-3.0-or-later"),
     (("apache-grant", "apache-copy"), "Apache-2.0"),
-    (("gpl-2-or-later-grant",), "GPL-2.0-or-later"),
-    (("gpl-3-or-later-grant",), "GPL-3.0-or-later"),
-    (("gpl-2-grant",), "GPL-2.0-only"),
-    (("gpl-3-grant",), "GPL-3.0-only"),
-    (("gpl-2-named",), "GPL-2.0-only"),
-    (("gpl-3-named",), "GPL-3.0-only"),
+    (("mpl-grant", "mpl-copy"), "MPL-2.0"),
+    (("unlicense-grant", "unlicense-use"), "Unlicense"),
+    *((names, f"{key.upper()}-{version if '.' in version else version + '.0'}-{kind}")
+      for _, key, versions in GNU for version in versions.split("|")
+      for start in [f"{key}-{version.replace('.', '-')}"]
+      for names, kind in [((f"{start}-or-later-grant", "gpl-warranty"), "or-later"),
+                          ((f"{start}-or-later-grant",), "or-later"),
+                          ((f"{start}-or-later-named",), "or-later"),
+                          ((f"{start}-grant",), "only"), ((f"{start}-named",), "only")]),
     (("apache-grant",), "Apache-2.0"),
     (("apache-named",), "Apache-2.0"),
+    (("mpl-grant",), "MPL-2.0"),
+    (("mpl-named",), "MPL-2.0"),
+    (("unlicense-grant",), "Unlicense"),
+    (("unlicense-named",), "Unlicense"),
     (("isc-grant",), "ISC"),
     (("mit-grant",), "MIT"),
     (("mit-named",), "MIT"),
     (("isc-named",), "ISC"),
     (("bsd-named",), "BSD"),
+    *(((f"bsd-{n}-named",), f"BSD-{n}-Clause") for n in (2, 3, 4)),
+    (("cc0-1-named",), "CC0-1.0"),
     (("cc0-4-named",), "CC0"),
-    (("cc-by-4-named",), "CC-BY-4.0"),
-    (("cc-by-sa-4-named",), "CC-BY-SA-4.0"),
-    (("cc-by-nc-4-named",), "CC-BY-NC-4.0"),
-    (("cc-by-nd-4-named",), "CC-BY-ND-4.0"),
-    (("cc-by-nc-sa-4-named",), "CC-BY-NC-SA-4.0"),
-    (("cc-by-nc-nd-4-named",), "CC-BY-NC-ND-4.0"),
+    *(((f"cc-{kind}-{version.removesuffix('.0').replace('.', '-')}-named",), f"CC-{kind.upper()}-{version}")
+      for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
+      for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
 ]
 
+#: The longest name that stands for ``<name>``, in characters.
+LONGEST_NAME = 300
+
 SCHEMA = "doc_id long, licence string, start long, end long, statement string, sentences array<string>"
 
 #: A part of a sentence: up to a line break, or to a mark that white space or the end follows.
 #: The number, letter or ``o`` that begins a list item is a part of its own, held by the group.
 _PART = re.compile(r"([^\w\n]*(?:(?:\d{1,2}|[ivxIVX]{2,5}|[^\W\d_])[.)\]]|o)(?=\s)\s*)"
                    r"|[^\n]*?(?:[.!?:](?=\s|$)|(?=\n)|$)\s*")
+_VALUES = re.compile(r"\{(.*?)\}")
 _NORMAL = re.compile(r"[^\W_]+")
 
+#: A line that states its licence as an SPDX expression, such as ``MIT OR Apache-2.0``.
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
+_SPDX = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)")
+
 
 def normalise(sentence: str) -> str:
     """Lower-case letters and digits, with one space between words."""
@@ -82,42 +153,68 @@ def normalise(sentence: str) -> str:
 
 
 def sentence_table(sentences: list[tuple[str, str]]) -> dict[str, str]:
-    """Normalised sentences and their identifiers, one entry per listed value."""
+    """Normalised sentences and their identifiers, one entry per choice of listed values."""
     table = {}
     for text, name in sentences:
-        before, _, rest = text.partition("{")
-        values, _, after = rest.partition("}")
-        for value in values.split("|"):
-            table[normalise(before + value + after)] = name.format(normalise(value).replace(" ", "-"))
+        parts = _VALUES.split(text)
+        fixed, lists = parts[::2], parts[1::2]
+        for values in product(*(v.split("|") for v in lists)):
+            whole = "".join(chain(*zip_longest(fixed, values, fillvalue="")))
+            table[normalise(whole)] = name.format(*(normalise(v).replace(" ", "-") for v in values))
     return table
 
 
+def spdx_statements(text: str) -> Iterator[tuple]:
+    """``(licence, start, end, statement, sentences)`` of each line with an SPDX expression."""
+    for match in _SPDX.finditer(text):
+        licence = match[1]
+        while licence.endswith(")") and licence.count(")") > licence.count("("):
+            licence = licence[:-1]
+        if licence not in ("NONE", "NOASSERTION"):
+            end = match.start(1) + len(licence)
+            yield licence, match.start(), end, text[match.start():end], ["spdx-expression"]
+
+
 class LicenceRules:
     def __init__(self, sentences=SENTENCES, rules=RULES) -> None:
-        self.table = sentence_table(sentences)
+        self.table = sentence_table([s for s in sentences if "<name>" not in s[0]])
+        self.with_names = [(*(normalise(part) for part in text.split("<name>")), name)
+                           for text, name in sentences if "<name>" in text]
         self.rules = rules
-        self.firsts = {s.split(" ", 1)[0] for s in self.table}
-        self.longest = max(map(len, self.table))
+        self.beginnings = sorted({*self.table, *(before for before, _, _ in self.with_names)})
+
+    def identify(self, words: str) -> tuple[str | None, bool]:
+        """The identifier of a normalised sentence, and whether a known one may be longer."""
+        at = bisect_right(self.beginnings, words)
+        longer = at < len(self.beginnings) and self.beginnings[at].startswith(words)
+        if words in self.table:
+            return self.table[words], longer
+        for before, after, name in self.with_names:
+            if words.startswith(before):
+                spare = len(words) - len(before) - len(after) - 2
+                if 0 < spare <= LONGEST_NAME and words.endswith(f" {after}"):
+                    return name, False
+                longer |= spare < LONGEST_NAME
+        return None, longer
 
     def known_sentences(self, text: str) -> Iterator[tuple[int, int, int, str]]:
         """``(part, end, from, to, identifier)`` of each known sentence, in text order.
 
         ``part`` counts parts that hold words; ``end`` is the part that follows, not counting
         the numbers and letters of list items. A sentence may run over several lines, so parts
-        are joined until they are longer than any known sentence. The longest known one is
-        taken.
+        are joined for as long as a known sentence begins with them. The longest one is taken.
         """
         parts = [(m.start(), m.end(), n, m[1]) for m in _PART.finditer(text) if (n := normalise(m[0]))]
         at = 0
         while at < len(parts):
             found, joined = None, ""
-            if parts[at][2].split(" ", 1)[0] in self.firsts:
-                for end in range(at, len(parts)):
-                    joined = f"{joined} {parts[end][2]}".lstrip()
-                    if len(joined) > self.longest:
-                        break
-                    if joined in self.table:
-                        found = (end + 1, self.table[joined])
+            for end in range(at, len(parts)):
+                joined = f"{joined} {parts[end][2]}".lstrip()
+                name, longer = self.identify(joined)
+                if name:
+                    found = (end + 1, name)
+                if not longer:
+                    break
             if found:
                 after = found[0]
                 while after < len(parts) and parts[after][3]:
@@ -127,7 +224,11 @@ class LicenceRules:
             else:
                 at += 1
 
-    def statements(self, text: str) -> Iterator[tuple]:
+    def statements(self, text: str) -> list[tuple]:
+        """All licence statements of a text in order: sentences that a rule names, and SPDX lines."""
+        return sorted([*self.sentence_statements(text), *spdx_statements(text)], key=lambda s: s[1])
+
+    def sentence_statements(self, text: str) -> Iterator[tuple]:
         """``(licence, start, end, statement, sentences)`` of each licence that a rule names.
 
         A rule's sentences must follow one another with nothing but list numbers between them.
