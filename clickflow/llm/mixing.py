@@ -18,7 +18,8 @@ from clickflow.llm.columns import free_name, word_count
 from clickflow.plans.workspace import store
 
 #: Ranks of a source are cut into slices of about this many documents, at most ``SLICES``.
-#: Whole slices are summed; only the slice in which the target falls is taken apart.
+#: Whole slices are summed; only the slice in which the target falls is taken apart, and of
+#: later ones the documents that may fit into what that slice leaves over.
 SLICE_ROWS = 500
 SLICES = 10_000
 
@@ -62,22 +63,40 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
         "source string, source_size long, n_docs long, target double")
 
 
-def _take_from_slice(rows: pd.DataFrame) -> pd.DataFrame:
-    """In order of rank, take one more copy of each document that fits into the words left."""
+def _take_what_fits(rows: pd.DataFrame) -> pd.DataFrame:
+    """In order of rank, take one more copy of each document that fits into the words left.
+
+    ``wanted`` holds the words left: before in ``rows``, afterwards in the result.
+    """
     rows = rows.sort_values(["rank", "id"], ignore_index=True)
     left, more = rows["wanted"].iloc[0], []
     for size in rows["size"]:
         more.append(int(size <= left))
         left -= size * more[-1]
-    return rows.assign(copies=rows["copies"] + more)
+    return rows.assign(copies=rows["copies"] + more, wanted=float(left))
+
+
+def _may_still_fit(later: DataFrame) -> DataFrame:
+    """``(s, length, part_of)``: sources, sizes and slices of documents that may fit into ``wanted``.
+
+    Documents of one size are taken in order until one does not fit, and then no more. So
+    only as many of each size count as would fill the words left by themselves.
+    """
+    before = Window.partitionBy("s", "length").orderBy("part_of").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (later.where("size > 0 AND size <= wanted")
+            .groupBy(F.col("source").alias("s"), F.col("size").alias("length"),
+                     F.col("slice").alias("part_of"))
+            .agg(F.count("*").alias("n"), F.max("wanted").alias("wanted"))
+            .withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
+            .where("(earlier + 1) * length <= wanted").select("s", "length", "part_of"))
 
 
 def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, seed: int = 1) -> DataFrame:
     """``(id, source, size, source_size, target, copies)`` for rows of ``(id, source, size)``.
 
-    The words of a source's copies come as close to its target as the documents near the cut
-    allow. The draw depends on ids and ``seed`` only, so reruns agree. NULL is a source of
+    A source gets copies until its target is reached or no further document fits. The draw depends on ids and ``seed`` only, so reruns agree. NULL is a source of
     its own. Repeated ids have equal ranks; each row is drawn for itself. A source without
     words gets no copies.
     """
@@ -107,11 +126,23 @@ def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
               .select("id", "source", "size", "source_size", "target", "copies", "rank", "slice",
                       "cut", "wanted"))
 
-    clear = (ranked.where("cut IS NULL OR slice != cut")
-             .withColumn("copies", F.col("copies") + F.coalesce(
-                 (F.col("slice") < F.col("cut")).cast("long"), F.lit(0))))
-    split = ranked.where("slice = cut").groupBy("source").applyInPandas(_take_from_slice, ranked.schema)
-    return clear.unionByName(split).drop("rank", "slice", "cut", "wanted")
+    split = store(ranked.where("slice = cut").groupBy("source")
+                  .applyInPandas(_take_what_fits, ranked.schema), "mixing-split")
+    whole = (ranked.where("cut IS NULL OR slice < cut")
+             .withColumn("copies", F.col("copies") + F.col("cut").isNotNull().cast("long")))
+
+    # What the cut slice leaves over goes to later documents that are short enough.
+    left = split.groupBy(F.col("source").alias("s")).agg(F.max("wanted").alias("left"))
+    later = (ranked.where("slice > cut").join(left, F.col("source").eqNullSafe(F.col("s")))
+             .withColumn("wanted", F.col("left")).select(ranked.columns))
+    short = store(_may_still_fit(later), "mixing-short")
+    later = later.join(short, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("length"))
+                       & (F.col("slice") == F.col("part_of")), "left")
+    filled = (later.where("length IS NOT NULL").select(ranked.columns).groupBy("source")
+              .applyInPandas(_take_what_fits, ranked.schema))
+    rest = later.where("length IS NULL").select(ranked.columns)
+    return (whole.unionByName(split).unionByName(filled).unionByName(rest)
+            .drop("rank", "slice", "cut", "wanted"))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:

@@ -86,6 +86,18 @@ def test_mix_reaches_its_targets_and_repeats(spark, monkeypatch):
     assert {(r.id, r.copies) for r in again} == {(r.id, r.copies) for r in drawn}
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark, monkeypatch):
+    """One document holds 45% of the words, and 40% are wanted."""
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 50)
+    for long_one in range(0, 600, 150):
+        rows = [(i, "a", 49_000 if i == long_one else 50 + i % 101) for i in range(600)]
+        drawn = mixing.draw_copies(spark.createDataFrame(rows, "id long, source string, size long"),
+                                   share=0.4).collect()
+        assert len(drawn) == 600 and all(r.copies in (0, 1) for r in drawn)
+        left = drawn[0].target - sum(r.copies * r["size"] for r in drawn)
+        assert 0 <= left < min(r["size"] for r in drawn if not r.copies)
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = spark.createDataFrame(
         [(i, "w " * (i % 9), "ab"[i % 2], 1, 2) for i in range(60)] + [(99, None, None, 1, 2)],
