@@ -1,9 +1,9 @@
-"""Mixing sources to target weights by Pareto order sampling.
+"""Mixing sources to target weights by order sampling.
 
 A source that must give ``r`` times its words gives every document ``floor(r)`` whole copies.
-One more copy of some documents makes up the rest: documents are ranked by random odds
-divided by their inclusion odds, and taken from the lowest rank on until the words are
-reached.
+One more copy of some documents makes up the rest: documents are ranked by a random number
+and taken from the lowest rank on until the words are reached. All documents of a source have
+the same odds, so that a mix does not favour long ones.
 """
 
 from __future__ import annotations
@@ -108,13 +108,11 @@ def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
             .withColumn("slices", F.greatest(F.lit(1), F.least(
                 F.lit(SLICES), F.ceil(F.col("n_docs") / SLICE_ROWS)))))
 
-    # Pareto rank: random odds over inclusion odds. Slices divide the random numbers evenly.
-    number = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    odds = lambda p: p / (1 - p)
+    # Slices divide the random numbers evenly.
+    rank = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
     ranked = (sizes.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-              .withColumn("number", number)
-              .withColumn("rank", F.when(F.col("part") > 0, odds(F.col("number")) / odds(F.col("part"))))
-              .withColumn("slice", F.floor(F.col("number") * F.col("slices"))))
+              .withColumn("rank", rank)
+              .withColumn("slice", F.floor(F.col("rank") * F.col("slices"))))
 
     # The slice in which each source reaches its words, and how many are wanted from it.
     before = Window.partitionBy("s").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
