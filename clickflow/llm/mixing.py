@@ -93,14 +93,16 @@ def _may_still_fit(later: DataFrame) -> DataFrame:
 
 
 def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                most: float = 2.0, seed: int = 1) -> DataFrame:
+                most: float = 2.0, seed: int = 1, carry: Sequence[str] = ()) -> DataFrame:
     """``(id, source, size, source_size, target, copies)`` for rows of ``(id, source, size)``.
 
+    Columns named in ``carry`` are kept as well.
+
     A source gets copies until its target is reached or no further document fits. The draw depends on ids and ``seed`` only, so reruns agree. NULL is a source of
     its own. Repeated ids have equal ranks; each row is drawn for itself. A source without
     words gets no copies.
     """
-    sizes = store(sizes.select("id", "source", "size"), "mixing-sizes")
+    sizes = store(sizes.select("id", "source", "size", *carry), "mixing-sizes")
     plan = source_targets(sizes, weights, share, most)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = (plan.withColumnRenamed("source", "s").withColumn("copies", F.floor(ratio + 1e-12))
@@ -121,8 +123,8 @@ def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
             .withColumn("wanted", F.col("rest") - F.coalesce(F.sum("words").over(before), F.lit(0)))
             .where("wanted >= 0 AND words > wanted").select("s", "cut", "wanted"))
     ranked = (ranked.join(store(cuts, "mixing-cuts"), F.col("source").eqNullSafe(F.col("s")), "left")
-              .select("id", "source", "size", "source_size", "target", "copies", "rank", "slice",
-                      "cut", "wanted"))
+              .select("id", "source", "size", *carry, "source_size", "target", "copies", "rank",
+                      "slice", "cut", "wanted"))
 
     split = store(ranked.where("slice = cut").groupBy("source")
                   .applyInPandas(_take_what_fits, ranked.schema), "mixing-split")
@@ -146,14 +148,17 @@ def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with their own columns only.
 
-    Documents are measured in words. ``options`` are those of ``draw_copies``. Rows that
-    repeat a ``doc_id`` take the copies of one of them; rows without one are not taken.
+    Documents are measured in words. ``options`` are those of ``draw_copies``. Every row is
+    drawn for itself, also if it repeats a ``doc_id``. Rows without one are drawn by their
+    place in ``docs``.
     """
-    drawn = draw_copies(docs.select(F.col("doc_id").alias("id"), "source",
-                                    word_count("text").alias("size")), **options)
-    copies = (drawn.where("copies > 0").groupBy("id").agg(F.max("copies").cast("int").alias("n"))
-              .select(F.col("id").alias("mixed_id"), F.sequence(F.lit(1), "n").alias("n")))
-    repeats = free_name(docs, "repeats")
-    return (docs.join(copies, docs["doc_id"] == copies["mixed_id"])
-            .select(*(docs[c] for c in docs.columns), F.explode(copies["n"]).alias(repeats))
+    row, repeats = free_name(docs, "row"), free_name(docs, "repeats")
+    docs = store(docs.withColumn(row, F.monotonically_increasing_id()), "mixing-documents")
+    drawn = draw_copies(docs.select(F.coalesce("doc_id", row).alias("id"), "source",
+                                    word_count("text").alias("size"), F.col(row).alias("drawn_row")),
+                        carry=["drawn_row"], **options)
+    copies = drawn.where("copies > 0").select(
+        "drawn_row", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("n"))
+    return (docs.join(copies, docs[row] == copies["drawn_row"])
+            .select(*(docs[c] for c in docs.columns if c != row), F.explode(copies["n"]).alias(repeats))
             .drop(repeats))

@@ -109,6 +109,15 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None if i % 2 else 7, f"text {i}", "a") for i in range(40)],
+                                 "doc_id long, text string, source string")
+    mixed = Counter(r.text for r in mixing.mix_documents(docs, share=2.0).collect())
+    assert mixed == {f"text {i}": 2 for i in range(40)}
+    some = Counter(r.text for r in mixing.mix_documents(docs, share=0.5).collect())
+    assert sum(some.values()) == 20 and max(some.values()) == 1
+
+
 def test_pipeline_stages_handle_odd_documents(spark, scratch):
     """Made-up documents and labels, with NULLs, repeats and clashing column names."""
     pipeline = pytest.importorskip("corpus_pipeline")
