@@ -21,8 +21,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fixed limits or learned rules reject."""
-    rules = quality_rules.learn_from_documents(docs, read(spark, tables_dir, "labels"))
+    """Drop documents that fixed limits or learned rules reject.
+
+    Rules are learned from all documents of ``tables_dir``: ``docs`` may have lost the poor ones.
+    """
+    rules = quality_rules.learn_from_documents(read(spark, tables_dir, "documents"),
+                                               read(spark, tables_dir, "labels"))
     return quality_rules.keep_good(docs, rules)
 
 

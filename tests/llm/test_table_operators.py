@@ -129,6 +129,10 @@ def test_pipeline_stages_handle_odd_documents(spark, scratch):
                                  "doc_id long, text string, lang string, source string, n_chars long, stats string")
     spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(60)] + [(None, None, None)],
                           "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    unlabelled = docs.where("doc_id >= 60 AND doc_id < 90")
+    kept = pipeline.apply_quality_rules(spark, unlabelled, scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(60, 90) if i % 3]
     for _, stage in pipeline.STAGES[:3]:
         before, docs = docs.columns, stage(spark, docs, scratch)
         assert docs.columns == before
