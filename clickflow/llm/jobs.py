@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import (licenses, mixing, packing, quality_rules, quality_trees, sharding,
-                           simhash, url_filter, warc)
+from clickflow.llm import (languages, licenses, mixing, packing, quality_rules, quality_trees,
+                           sharding, simhash, url_filter, warc)
 from clickflow.llm.columns import word_count
 from clickflow.plans.workspace import new_run_dir
 from clickflow.sources.tables import table_path
@@ -89,6 +89,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_trees.score_documents(docs, trees)
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; one in five is held out from learning."""
+    docs = read(spark, tables_dir, "documents")
+    return languages.identify_languages(docs, languages.learn_languages(docs))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix takes that gives its sources fixed weights."""
     sizes = read(spark, tables_dir, "documents").select(
