@@ -31,11 +31,8 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
 # Characters that Python's str.strip() removes: the white space that may surround a line.
-_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
-_OUTER_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+_SPACES = ("\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+           "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 _MARKER_NAME = "~clickflow~end~of~line~"
 _MARKER_JSON = '{"' + _MARKER_NAME + '":true}'
@@ -48,18 +45,22 @@ _STRICT = {
     "allowUnquotedControlChars": "false",
     "allowNonNumericNumbers": "true",
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "1001",  # the array around a line is one level
 }
 
+# What strings hold does not matter once their escapes are right and no control character is in
+# them, so they are emptied before parsing: the JSON reader has a limit for the length of names.
+_ESCAPED = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = r'"[^"\\\x00-\x1F]*+"'
+
 # The JSON reader takes INF and signed forms for infinity, which are not JSON even by the
-# usual extension (NaN, Infinity, -Infinity). They are looked for outside strings.
-_ESCAPED = r"\\."
-_STRING = '"[^"]*"'
+# usual extension (NaN, Infinity, -Infinity).
 _NO_NUMBER = r"INF|\+I|\+N|-N"
 
 
 def stripped(line: Column) -> Column:
     """The line without surrounding white space."""
-    return F.regexp_replace(line, _OUTER_SPACE, "")
+    return F.btrim(line, F.lit(_SPACES))
 
 
 def json_status(line: Column) -> Column:
@@ -67,11 +68,10 @@ def json_status(line: Column) -> Column:
 
     A NULL line is malformed, like a blank one, and so is one nested over 1,000 deep.
     """
-    body = stripped(line)
-    bare = F.regexp_replace(F.regexp_replace(body, _ESCAPED, ""), _STRING, "")
+    body = F.regexp_replace(F.regexp_replace(stripped(line), _ESCAPED, "_"), _STRING, '""')
     wrapped = F.concat(F.lit("["), body, F.lit("," + _MARKER_JSON + "]"))
     parts = F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT)
-    one_value = (F.size(parts) == 2) & (F.element_at(parts, 2) == F.lit(_MARKER_JSON)) & ~bare.rlike(_NO_NUMBER)
+    one_value = (F.size(parts) == 2) & (F.element_at(parts, 2) == F.lit(_MARKER_JSON)) & ~body.rlike(_NO_NUMBER)
     return (
         F.when(F.coalesce(one_value, F.lit(False)) & body.startswith("{"), F.lit(ACCEPTED))
         .when(F.coalesce(one_value, F.lit(False)), F.lit(NOT_OBJECT))
@@ -84,14 +84,22 @@ class _Literal(str):
 
 
 def _to_json_text(value) -> str:
-    if isinstance(value, _Literal):
-        return str(value)
-    if isinstance(value, dict):
-        items = ",".join(_to_json_text(k) + ":" + _to_json_text(v) for k, v in value.items())
-        return "{" + items + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_to_json_text(v) for v in value) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    """Compact JSON text of a parsed value, however deeply it is nested."""
+    out, left = [], [value]
+    while left:
+        value = left.pop()
+        if isinstance(value, _Literal):
+            out.append(str(value))
+        elif isinstance(value, (dict, list)):
+            parts = []
+            for item in value.items() if isinstance(value, dict) else value:
+                parts += [_Literal(",")] if parts else []
+                parts += [item[0], _Literal(":"), item[1]] if isinstance(value, dict) else [item]
+            begin, end = "{}" if isinstance(value, dict) else "[]"
+            left += [_Literal(end), *reversed(parts), _Literal(begin)]
+        else:
+            out.append(json.dumps(value, ensure_ascii=False))
+    return "".join(out)
 
 
 def _as_text(value) -> str:

@@ -45,7 +45,7 @@ def read_jsonl(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     start = F.locate(prefix, full) + F.lit(len(prefix))
     return text.select(
         F.substring(full, start, F.length(full)).alias("file_path"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("value"), r"\r\z", "").alias("line"),
     )
 
 

@@ -82,14 +82,17 @@ def test_encode_round_trip(spark):
 def test_read_jsonl(spark, scratch):
     import os
     os.makedirs(f"{scratch}/inbox/a", exist_ok=True)
-    with open(f"{scratch}/inbox/a/geo_events.jsonl", "w", newline="") as fh:
-        fh.write('{"click_id":"c1"}\r\n\n  x\ty \n{"a":1}\rtail\n')
+    with open(f"{scratch}/inbox/a/geo_events.jsonl", "w", newline="", encoding="utf-8") as fh:
+        fh.write('{"click_id":"c1"}\r\n\n  x\ty \n{"a":1}\rtail\na\r\r\nb\r\x85\nc\r\u2028\n')
     got = bag(read_jsonl(spark, scratch).collect(), ["file_path", "line"])
     assert got == bag([
         ("inbox/a/geo_events.jsonl", '{"click_id":"c1"}'),
         ("inbox/a/geo_events.jsonl", ""),
         ("inbox/a/geo_events.jsonl", "  x\ty "),
         ("inbox/a/geo_events.jsonl", '{"a":1}\rtail'),
+        ("inbox/a/geo_events.jsonl", "a\r"),
+        ("inbox/a/geo_events.jsonl", "b\r\x85"),
+        ("inbox/a/geo_events.jsonl", "c\r\u2028"),
     ])
 
 

@@ -1,6 +1,7 @@
 """Strict line validation and exact decoding, checked against Python's json module."""
 
 import json
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +36,18 @@ CASES = [
     ('{"a":NaN}', "accepted"),
     ('{"a":-Infinity}', "accepted"),
     ('  {"a":"x"} \r', "accepted"),
+    ('\u2003{"a":"\\u00e4\\\\"}\x85', "accepted"),
+    ('{"a":"\\x"}', "malformed"),
+    ('{"a":"\\u12g4"}', "malformed"),
+    ('{"a":"x\ty"}', "malformed"),
+    ('{"a\tb":"x","long enough":1}', "malformed"),
+    ('{"a":\\"b\\"}', "malformed"),
+    ('{"a":"INF"}', "accepted"),
+    ('{"a":INF}', "malformed"),
+    ('{"' + "n" * 60_000 + '":1}', "accepted"),
+    ('{"a":"' + "\\n" * 50_000 + '"}', "accepted"),
+    ('{"a":' * 1000 + "1" + "}" * 1000, "accepted"),
+    ('{"a":' + "[" * 999 + "]" * 999 + "}", "accepted"),
 ]
 
 
@@ -53,6 +66,22 @@ def test_statuses_of_edge_cases(spark):
     assert got == [python_status(x) for x, _ in CASES]
 
 
+def test_long_runs_of_spaces_take_no_time(spark):
+    lines = ['{"a":' + " " * 1_000_000 + "1}", " " * 300_000 + "{}" + " " * 300_000, " " * 500_000 + "x y"]
+    df = spark.createDataFrame([(x,) for x in lines * 5], "line string").coalesce(1)
+    started = time.monotonic()
+    got = [r.s for r in df.select(json_status(F.col("line")).alias("s")).collect()]
+    assert got == ["accepted", "accepted", "malformed"] * 5
+    assert time.monotonic() - started < 15
+
+
+def test_deeply_nested_values_decode(spark):
+    texts = ["[" * n + "]" * n for n in (1, 600, 999)] + ['{"b":' * 999 + '"é"' + "}" * 999,
+                                                          '{"b":[1.50,{"c":null}],"d":{}}']
+    df = spark.createDataFrame([('{"a": %s}' % x,) for x in texts], "line string")
+    assert [r[0].a for r in df.select(member_texts(F.col("line"), ["a"])).collect()] == texts
+
+
 def test_null_line_is_malformed(spark):
     df = spark.createDataFrame([(None,)], "line string")
     assert df.select(json_status(F.col("line"))).first()[0] == "malformed"
