@@ -143,15 +143,17 @@ def decode_messages(messages: DataFrame, entity: str, keep=()) -> DataFrame:
     return decode_json(messages, F.col("value").cast("string"), entity, keep)
 
 
-def encode_messages(df: DataFrame, entity: str) -> DataFrame:
+def encode_messages(df: DataFrame, entity: str, keep=()) -> DataFrame:
     """Typed raw rows as ``(topic, value)`` JSON messages keeping every payload field.
 
+    ``keep`` names columns or expressions carried beside the message.
+
     Every member is present, NULL included; ``device_is_mobile`` is a JSON boolean.
     Decoding a message with the entity schema gives the row back without load time.
     """
     payload = F.struct(*[F.col(f) for f in S.PAYLOAD_FIELDS[entity]])
     value = F.to_json(payload, {"ignoreNullFields": "false"})
-    return df.select(F.lit(entity).alias("topic"), F.encode(value, "UTF-8").alias("value"))
+    return df.select(F.lit(entity).alias("topic"), F.encode(value, "UTF-8").alias("value"), *keep)
 
 
 # -- Reference SQL (DuckDB) ------------------------------------------------------------

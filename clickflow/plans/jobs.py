@@ -29,8 +29,10 @@ from clickflow.operators.daily import campaign_daily as _campaign_daily
 from clickflow.operators.daily import daily_activity as _daily, daily_activity_by_continent as _by_continent
 from clickflow.plans import layers as L
 from clickflow.plans import refresh as R
+from clickflow.plans.changes import GROUPS, update_marts
+from clickflow.plans.ledger import load_deliveries
 from clickflow.plans.workspace import new_run_dir, now_seconds, run_id, store
-from clickflow.sources.tables import Raw, read_countries, read_lines, read_raw, read_raw_tables
+from clickflow.sources.tables import Raw, read_countries, read_deliveries, read_lines, read_raw, read_raw_tables
 from clickflow.sources.transports import DirectoryTransport, transport_from_conf
 from clickflow.streaming import hourly_counts as H
 from clickflow.streaming import raw_stream as ST
@@ -166,6 +168,13 @@ def load_files_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
+def ingest_deliveries_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivered file exactly once; what became of each, from the ledger."""
+    ledger = load_deliveries(spark, read_deliveries(spark, tables_dir), read_lines(spark, tables_dir),
+                             _warehouse(spark, "ingest_deliveries_once"))
+    return ledger.select("file_path", "entity", "status", "rows_loaded")
+
+
 def append_raw_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the raw tables to an empty raw layer; rows per entity and load month."""
     wh = _warehouse(spark, "append_raw_monthly")
@@ -323,7 +332,7 @@ def wide_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     wh = _warehouse(spark, name)
-    L.create_layers(spark, wh)
+    L.create_databases(spark, wh)
     clock = now_seconds()
     df = R.MART_BUILDERS[name](read_raw_tables(spark, tables_dir), J.EMPTY, clock)
     path = L.publish_mart(df, name, wh, run_id(clock))
@@ -484,16 +493,34 @@ def campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _campaign_daily(r.browser, P.normalize_location(r.location))
 
 
-# Raw rows loaded before this instant form the daily table that refresh_daily updates.
-REFRESH_DAILY_CUTOFF = "2024-03-15 00:00:00"
+# Raw rows loaded before this instant are what stored tables were built from; later ones are new.
+UPDATE_CUTOFF = "2024-03-15 00:00:00"
+
+
+def _old_and_new(spark: SparkSession, tables_dir: str) -> tuple[Raw, Raw]:
+    raw = read_raw_tables(spark, tables_dir)
+    cutoff = F.lit(UPDATE_CUTOFF + "Z").cast("timestamp")
+    return (raw.map(lambda df, e: df.where(F.col(S.LOADED_AT) < cutoff)),
+            raw.map(lambda df, e: df.where(F.col(S.LOADED_AT) >= cutoff)))
+
+
+def update_marts_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build two marts from the rows before the cutoff, update them with the rest; what changed.
+
+    Returned are the groups of user activity that were added, changed or removed.
+    """
+    old, new = _old_and_new(spark, tables_dir)
+    wh = _warehouse(spark, "update_marts_from_changes")
+    clock = now_seconds()
+    stored = {name: spark.read.parquet(L.publish_mart(
+        R.MART_BUILDERS[name](old, J.EMPTY, clock), name, wh, "before")) for name in GROUPS}
+    changes = update_marts(spark, old, new, stored, wh)
+    return changes["user_activity"].drop("conversion_flag")
 
 
 def refresh_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store daily activity of rows loaded before the cutoff, refresh it with the rest."""
-    raw = read_raw_tables(spark, tables_dir)
-    cutoff = F.lit(REFRESH_DAILY_CUTOFF + "Z").cast("timestamp")
-    old = raw.map(lambda df, e: df.where(F.col(S.LOADED_AT) < cutoff))
-    new = raw.map(lambda df, e: df.where(F.col(S.LOADED_AT) >= cutoff))
+    old, new = _old_and_new(spark, tables_dir)
     path = _warehouse(spark, "refresh_daily").root + "/daily_activity"
     R.write_daily(_daily(P.wide_events(old)), path)
     R.refresh_daily(spark, old, new, path)

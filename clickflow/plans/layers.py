@@ -4,12 +4,14 @@ Layout under one warehouse root::
 
     raw/<entity>/batch/load_month=yyyymm/   batch appends (sorted by key, load time)
     raw/<entity>/stream/load_month=yyyymm/  the streaming sink of that entity
+    raw/<entity>/loads/run=<run id>/load_month=yyyymm/   what one ingest of files added
+    ledger/                                  the files that ingest has loaded, and their runs
     marts/<mart>/run=<run id>/               one folder per published mart version
     quarantine/run=<run id>/                 rejected lines with file, text and reason
 
 A streaming file sink keeps its own log, and files that a batch job adds to its
 folder would be invisible to readers, so batch and stream output stay apart and
-``scan_raw`` unions them. Marts are published by writing a new folder and then
+``scan_raw`` unions them. Rows under ``loads`` count once the ledger names their run. Marts are published by writing a new folder and then
 pointing the view ``analytics.<mart>`` at it: readers never see a partial mart.
 """
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +57,14 @@ MART_SCHEMAS = {
     ]),
 }
 
+# One row per delivered file that ingest has dealt with; see ``ledger``.
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("entity", T.StringType()), T.StructField("digest", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("rows_loaded", T.LongType()),
+    T.StructField("run", T.StringType()),
+])
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -70,6 +81,9 @@ class Warehouse:
     def quarantine(self, run: str) -> str:
         return f"{self.root}/quarantine/run={run}"
 
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
+
     def topics(self) -> str:
         return f"{self.root}/topics"
 
@@ -116,8 +130,7 @@ def append_raw(df: DataFrame, entity: str, warehouse: Warehouse,
     rows.write.mode("append").partitionBy(S.LOAD_MONTH).parquet(warehouse.raw(entity))
 
 
-def _read_partitioned(spark: SparkSession, path: str, entity: str) -> DataFrame | None:
-    schema = S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType())
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -126,47 +139,84 @@ def _read_partitioned(spark: SparkSession, path: str, entity: str) -> DataFrame
         raise
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether SQL can read a folder: it takes the columns from the files in it."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def _stored_schema(entity: str) -> T.StructType:
+    return S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType())
+
+
+def read_ledger(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The delivered files that ingest has dealt with, none before the first run."""
+    ledger = _read_or_none(spark, warehouse.ledger(), LEDGER_SCHEMA)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger
+
+
+def committed_runs(spark: SparkSession, warehouse: Warehouse) -> list[str]:
+    """The ingest runs whose raw rows count: one name per run."""
+    return sorted(r.run for r in read_ledger(spark, warehouse).select("run").distinct().collect())
+
+
 def scan_raw(spark: SparkSession, entity: str, warehouse: Warehouse,
-             base: DataFrame | None = None) -> DataFrame:
-    """The whole raw table: batch and stream output, plus ``base`` rows if given.
+             base: DataFrame | None = None, runs: list[str] | None = None) -> DataFrame:
+    """The whole raw table: batch, stream and ingest output, plus ``base`` rows if given.
 
-    ``load_month`` is a partition column, so a filter on it prunes folders.
+    ``load_month`` is a partition column, so a filter on it prunes folders. Of ingest output,
+    the rows of ``runs`` are read; by default, of all committed runs.
     """
-    parts = [p for p in (_read_partitioned(spark, warehouse.raw(entity, w), entity)
-                         for w in ("batch", "stream")) if p is not None]
+    schema = _stored_schema(entity)
+    parts = [_read_or_none(spark, warehouse.raw(entity, w), schema) for w in ("batch", "stream")]
+    runs = committed_runs(spark, warehouse) if runs is None else runs
+    if runs:
+        loads = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
+        parts.append(loads.parquet(warehouse.raw(entity, "loads")).where(F.col("run").isin(runs)).drop("run"))
     if base is not None:
         parts.append(raw_rows(base, entity))
-    if not parts:
-        schema = S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType())
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [p for p in parts if p is not None]
+                  or [spark.createDataFrame([], schema)])
 
 
 def scan_raw_layer(spark: SparkSession, warehouse: Warehouse, base: Raw | None = None) -> Raw:
-    return Raw(*(scan_raw(spark, e, warehouse, base.get(e) if base else None).drop(S.LOAD_MONTH)
+    """The four raw tables as of one moment: an ingest run is in all of them or in none."""
+    runs = committed_runs(spark, warehouse)
+    return Raw(*(scan_raw(spark, e, warehouse, base.get(e) if base else None, runs).drop(S.LOAD_MONTH)
                  for e in S.ENTITIES))
 
 
 def register_raw_views(spark: SparkSession, warehouse: Warehouse) -> None:
     """Point ``raw.<entity>`` at everything stored in this warehouse's raw tables.
 
-    The views read new files by themselves. Call this again once a table's first batch or
-    first stream output is there; ``create_layers`` does so at every refresh.
+    The views read new files by themselves, ingest output once the ledger names its run. Call
+    this again once a table's first batch, stream or ingest output is there; ``create_layers``
+    does so at every refresh.
     """
+    ingested = _has_files(spark, warehouse.ledger())
     for entity in S.ENTITIES:
-        schema = S.raw_schema(entity).add(S.LOAD_MONTH, T.IntegerType())
+        schema = _stored_schema(entity)
         columns = ", ".join(f.name for f in schema.fields)
-        paths = [warehouse.raw(entity, w) for w in ("batch", "stream")
-                 if _read_partitioned(spark, warehouse.raw(entity, w), entity) is not None]
-        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in paths] or [
-            "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-                                  for f in schema.fields) + " WHERE false"]
+        parts = [f"SELECT {columns} FROM parquet.`{path}`"
+                 for path in (warehouse.raw(entity, w) for w in ("batch", "stream")) if _has_files(spark, path)]
+        if ingested and _has_files(spark, warehouse.raw(entity, "loads")):
+            parts.append(f"SELECT {columns} FROM parquet.`{warehouse.raw(entity, 'loads')}` "
+                         f"WHERE run IN (SELECT run FROM parquet.`{warehouse.ledger()}`)")
+        parts = parts or ["SELECT " + ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields) + " WHERE false"]
         spark.sql(f"CREATE OR REPLACE VIEW {RAW_DB}.{entity} AS " + " UNION ALL ".join(parts))
 
 
+def create_databases(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Declare the ``raw`` and ``analytics`` namespaces, if they are not there yet."""
+    for name in (RAW_DB, ANALYTICS_DB):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{warehouse.root}/catalog/{name}'")
+
+
 def create_layers(spark: SparkSession, warehouse: Warehouse) -> None:
     """Declare the ``raw`` and ``analytics`` namespaces, raw tables and marts, idempotently.
 
@@ -174,9 +224,7 @@ def create_layers(spark: SparkSession, warehouse: Warehouse) -> None:
     yet gets an empty first version, so ``analytics.<mart>`` is readable (and empty)
     before the first refresh.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DB} LOCATION '{warehouse.root}/catalog/raw'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ANALYTICS_DB} "
-              f"LOCATION '{warehouse.root}/catalog/analytics'")
+    create_databases(spark, warehouse)
     register_raw_views(spark, warehouse)
     for name, schema in MART_SCHEMAS.items():
         if not spark.catalog.tableExists(f"{ANALYTICS_DB}.{name}"):

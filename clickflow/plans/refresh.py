@@ -19,7 +19,7 @@ from clickflow.operators.prepare import wide_events
 from clickflow.plans.layers import (
     Warehouse, append_raw, create_layers, publish_mart, switch_view, table_counts,
 )
-from clickflow.plans.workspace import now_seconds, run_id
+from clickflow.plans.workspace import now_seconds, run_id, store
 from clickflow.sources.tables import Raw
 
 MART_BUILDERS = {
@@ -87,6 +87,7 @@ def load_lines_to_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehous
     clock = clock or now_seconds()
     run = run_id(clock)
     quarantine = warehouse.quarantine(run)
+    lines = store(I.mapped_lines(lines), "checked_lines")
     staged = I.decode_accepted(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The quarantine and the four appends are independent writes; running them

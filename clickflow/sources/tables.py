@@ -27,6 +27,12 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(S.LINES_SCHEMA).parquet(table_path(tables_dir, "event_lines"))
 
 
+def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each delivered file had arrived: ``deliveries(file_path, delivered_at)``."""
+    return spark.read.schema("file_path string, delivered_at timestamp").parquet(
+        table_path(tables_dir, "deliveries"))
+
+
 def read_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(S.COUNTRIES_SCHEMA).parquet(table_path(tables_dir, "countries"))
 

@@ -3,9 +3,10 @@
 Both transports carry keyless messages as ``(topic, value binary, timestamp)``, so the
 decoding, raw-table and mart code downstream is the same for either.
 
-* ``DirectoryTransport`` keeps each topic as Parquet files under ``<root>/topic=<name>``.
-  Publishing appends files; batch readers prune to the topics they ask for, and a
-  streaming reader picks up new files after its checkpointed position.
+* ``DirectoryTransport`` keeps each topic as Parquet files under ``<root>/topic=<name>``, in
+  one folder per UTC day of the messages' times. Publishing appends files; batch readers
+  open only the topics and days they ask for, and a streaming reader picks up new files after
+  its checkpointed position.
 * ``KafkaTransport`` uses Spark's Kafka source and sink. The publish options wait for
   all replicas, retry three times and keep one request in flight per connection. It
   needs the spark-sql-kafka connector on the classpath and a reachable broker; it has
@@ -14,20 +15,28 @@ decoding, raw-table and mart code downstream is the same for either.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.functions.columns import utc_date
 from clickflow.plans.workspace import make_folder
 
 _STORED = T.StructType([
     T.StructField("value", T.BinaryType(), True),
     T.StructField("timestamp", T.TimestampType(), True),
+    T.StructField("day", T.DateType(), True),
 ])
 
 
+def _utc(moment: dt.datetime) -> dt.datetime:
+    """A moment with its time zone; one without is taken as UTC."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def _stamped(messages: DataFrame) -> DataFrame:
     if "timestamp" in messages.columns:
         return messages.select("topic", "value", "timestamp")
@@ -46,18 +55,29 @@ class DirectoryTransport:
         return f"{self.root.rstrip('/')}/topic={topic}"
 
     def publish(self, messages: DataFrame) -> None:
-        """Append ``(topic, value[, timestamp])`` rows; each topic gets its own folder."""
-        (_stamped(messages).write.mode("append").partitionBy("topic")
-         .parquet(self.root))
+        """Append ``(topic, value[, timestamp])`` rows; each topic and day has its own folder.
 
-    def read(self, spark: SparkSession, topics) -> DataFrame:
-        """Every stored message of the given topics, from the earliest one.
+        Messages that bring their own times are gathered by day first and sorted by time, so a
+        long history makes few files; Spark splits days that hold very much.
+        """
+        rows = _stamped(messages).withColumn("day", utc_date(F.col("timestamp")))
+        if "timestamp" in messages.columns:
+            rows = rows.hint("rebalance", "topic", "day").sortWithinPartitions("topic", "day", "timestamp")
+        rows.write.mode("append").partitionBy("topic", "day").parquet(self.root)
 
-        A topic without messages adds no rows. Only the folders of these topics are read.
+    def read(self, spark: SparkSession, topics, start: dt.datetime | None = None) -> DataFrame:
+        """Every stored message of the given topics, or those from ``start`` on.
+
+        A topic without messages adds no rows. Only the folders of these topics and days are
+        read, and of the first day only the parts that reach ``start``.
         """
         stored = spark.read.schema(T.StructType([*_STORED.fields, T.StructField("topic", T.StringType())]))
-        return (stored.parquet(self.root).where(F.col("topic").isin(list(topics)))
-                .select("topic", "value", "timestamp"))
+        found = stored.parquet(self.root).where(F.col("topic").isin(list(topics)))
+        if start is not None:
+            start = _utc(start)
+            first = start.astimezone(dt.timezone.utc).date()
+            found = found.where((F.col("day") >= F.lit(first)) & (F.col("timestamp") >= F.lit(start)))
+        return found.select("topic", "value", "timestamp")
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """New messages of a topic, which may still be empty."""
@@ -87,13 +107,21 @@ class KafkaTransport:
             writer = writer.option(k, v)
         writer.save()
 
-    def read(self, spark: SparkSession, topics) -> DataFrame:
-        return (spark.read.format("kafka")
-                .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                .option("subscribe", ",".join(topics))
-                .option("startingOffsets", "earliest")
-                .option("endingOffsets", "latest")
-                .load()
+    def read(self, spark: SparkSession, topics, start: dt.datetime | None = None) -> DataFrame:
+        """Every stored message of the given topics, or those from ``start`` on.
+
+        The broker looks up the first offset of that time in its own index.
+        """
+        reader = (spark.read.format("kafka")
+                  .option("kafka.bootstrap.servers", self.bootstrap_servers)
+                  .option("subscribe", ",".join(topics))
+                  .option("endingOffsets", "latest"))
+        if start is None:
+            return reader.option("startingOffsets", "earliest").load().select("topic", "value", "timestamp")
+        start = _utc(start)
+        return (reader.option("startingTimestamp", str(int(start.timestamp() * 1000)))
+                .option("startingOffsetsByTimestampStrategy", "latest")
+                .load().where(F.col("timestamp") >= F.lit(start))
                 .select("topic", "value", "timestamp"))
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:

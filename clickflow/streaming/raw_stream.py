@@ -9,13 +9,15 @@ restarted query adds no row twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow import schemas as S
 from clickflow.operators import ingest as I
-from clickflow.plans.layers import Warehouse, append_raw, raw_rows, stamp_time
+from clickflow.plans.layers import Warehouse, append_raw, raw_rows, scan_raw_layer, stamp_time
 from clickflow.sources.tables import Raw
 
 
@@ -81,17 +83,17 @@ def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         "file_path", "_c.topic", "_c.sent", "_c.errors")
 
 
-def replay_topic(spark: SparkSession, transport, topics, warehouse: Warehouse) -> Raw:
-    """Re-read every stored message of the topics from the earliest one into a raw root.
+def replay_topic(spark: SparkSession, transport, topics, warehouse: Warehouse,
+                 start: dt.datetime | None = None) -> Raw:
+    """Re-read the stored messages of the topics into a raw root, all or those from ``start`` on.
 
-    Rows take the message's publish time as ``_loaded_at``, so replaying the same
+    A message belongs to the time at which it was published. Rows take the message's publish time as ``_loaded_at``, so replaying the same
     topics twice gives the same tables. The current raw tables are not touched: pass
     a ``warehouse`` with a new root.
     """
     for entity in topics:
-        messages = transport.read(spark, [entity])
+        messages = transport.read(spark, [entity], start)
         rows = I.decode_messages(messages, entity, keep=("timestamp",)).withColumnRenamed(
             "timestamp", S.LOADED_AT)
         append_raw(rows, entity, warehouse)
-    from clickflow.plans.layers import scan_raw_layer
     return scan_raw_layer(spark, warehouse)
