@@ -248,13 +248,18 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id") -> LanguageModel:
     """A model of the values of ``lang``, from documents that are not held out.
 
     It is fitted on one span of ``SPAN_WORDS`` words from each of at most ``LANGUAGE_SPANS``
-    documents per language and ``ALL_SPANS`` in all, those with the lowest hash of their id. The
+    documents per language and ``ALL_SPANS`` in all, drawn by a hash of their id. The
     span lies anywhere in the text. Rows without a text, a language or an id are left out.
     """
+    usable = (docs.where((F.col("lang") != "") & F.col("text").isNotNull() & ~held_out(id_col))
+              .select(F.col(id_col).alias("id"), "lang", F.xxhash64(id_col).alias("draw"))
+              .where("id IS NOT NULL"))
+    # Twice as many as needed are ranked, not all documents of a language.
+    share = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     order = Window.partitionBy("lang").orderBy("draw", "id")
-    drawn = (docs.where((F.col("lang") != "") & F.col("text").isNotNull() & ~held_out(id_col))
-             .select(F.col(id_col).alias("id"), "lang", F.xxhash64(id_col).alias("draw"))
-             .where("id IS NOT NULL").withColumn("n", F.row_number().over(order))
+    drawn = (usable.join(usable.groupBy("lang").agg(F.count("*").alias("docs")), "lang")
+             .where(share * F.col("docs") <= 2 * LANGUAGE_SPANS)
+             .withColumn("n", F.row_number().over(order))
              .where(F.col("n") <= LANGUAGE_SPANS).orderBy("n", "draw").limit(ALL_SPANS))
     words = F.split("text", r"\s+")
     begin = F.pmod("draw", F.greatest(F.size("words") - SPAN_WORDS, F.lit(0)) + 1).cast("int") + 1
