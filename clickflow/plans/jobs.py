@@ -9,6 +9,7 @@ under the cluster's shared folder (see ``workspace``) and return what they read
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from clickflow import schemas as S
 from clickflow.functions.columns import BAD_DATE
 from clickflow.operators import ingest as I
+from clickflow.operators.audiences import audience_overlap, campaign_audiences
 from clickflow.operators.arrivals import late_arrivals as _late_arrivals
 from clickflow.operators.credit import attribute_purchases as _attribute_purchases
 from clickflow.operators import joins as J
@@ -461,6 +463,17 @@ def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _attribute_purchases(r.browser, r.location, r.device)
 
 
+#: The dates over which campaigns are compared.
+AUDIENCE_DATES = (dt.date(2024, 1, 16), dt.date(2024, 3, 15))
+
+
+def campaign_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors of each pair of campaigns over some weeks, from stored daily summaries."""
+    r = read_raw_tables(spark, tables_dir)
+    audiences = store(campaign_audiences(r.browser, r.location, r.device), "campaign_audiences")
+    return audience_overlap(audiences, *AUDIENCE_DATES)
+
+
 # -- Daily activity --------------------------------------------------------------------
 
 def _read_daily(spark: SparkSession, path: str) -> DataFrame:
