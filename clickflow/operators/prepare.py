@@ -8,7 +8,7 @@ instead of sorting all of its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
@@ -21,6 +21,18 @@ from clickflow.sources.tables import Raw
 _LATEST_FIRST = "_latest_first"
 
 
+def latest_row(entity: str, among: Column | None = None) -> Column:
+    """Aggregate of rows with one key: the row that ``clean_events`` keeps, as a struct.
+
+    With ``among``, only rows for which it is true count, and the result may be NULL.
+    """
+    others = [f.name for f in S.raw_schema(entity).fields if f.name not in (S.KEYS[entity], S.LOADED_AT)]
+    # Negated load time: the smallest struct is the latest load, then smallest columns.
+    newest = F.coalesce(-F.unix_micros(S.LOADED_AT), F.lit(2**63 - 1))
+    row = F.struct(newest.alias(_LATEST_FIRST), *others, S.LOADED_AT)
+    return F.min(row if among is None else F.when(among, row))
+
+
 def clean_events(df: DataFrame, entity: str) -> DataFrame:
     """Drop rows with an empty key, then keep one row per key.
 
@@ -31,12 +43,8 @@ def clean_events(df: DataFrame, entity: str) -> DataFrame:
     """
     key = S.KEYS[entity]
     columns = [f.name for f in S.raw_schema(entity).fields]
-    others = [c for c in columns if c not in (key, S.LOADED_AT)]
-    # Negated load time: the smallest struct is the latest load, then smallest columns.
-    newest = F.coalesce(-F.unix_micros(S.LOADED_AT), F.lit(2**63 - 1))
-    best = F.min(F.struct(newest.alias(_LATEST_FIRST), *others, S.LOADED_AT)).alias("_best")
     kept = (df.where(F.col(key).isNotNull() & (F.col(key) != ""))
-            .groupBy(key).agg(best))
+            .groupBy(key).agg(latest_row(entity).alias("_best")))
     return kept.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in columns])
 
 

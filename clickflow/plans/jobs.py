@@ -38,6 +38,7 @@ from clickflow.sources.tables import Raw, read_countries, read_deliveries, read_
 from clickflow.sources.transports import DirectoryTransport, transport_from_conf
 from clickflow.streaming import hourly_counts as H
 from clickflow.streaming import raw_stream as ST
+from clickflow.streaming import wide_stream as W
 
 
 log = logging.getLogger(__name__)
@@ -260,6 +261,17 @@ def stream_hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hourly_events(spark, out)
 
 
+def stream_wide_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched browser events, kept up to date by streams of the four raw tables."""
+    wh = _warehouse(spark, "stream_wide_events")
+    streams = Raw(*(spark.readStream.schema(S.raw_schema(e)).parquet(f"{tables_dir}/{e}.parque[t]")
+                    for e in S.ENTITIES))
+    out = wh.root + "/wide"
+    for query in W.stream_wide_events(streams, out, wh.checkpoint("wide_events")):
+        query.awaitTermination()
+    return W.wide_events_now(spark, out)
+
+
 # -- Joins, cleaning and normalisation -------------------------------------------------
 
 def join_device_fill(spark: SparkSession, tables_dir: str) -> DataFrame:

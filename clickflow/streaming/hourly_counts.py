@@ -1,8 +1,7 @@
 """Live event counts per hour and type from the browser event stream.
 
 Re-sent events may arrive in any later batch, even a year late, so the stream remembers every
-event that it has counted. Keep that state in the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which spills to disk.
+event that it has counted, on disk.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.columns import event_time_utc, utc_hour
 from clickflow.plans.workspace import make_folder
+from clickflow.streaming.state import state_on_disk
 
 COUNTS_SCHEMA = "event_hour timestamp, event_type string, events bigint"
 
@@ -33,8 +33,9 @@ def stream_hourly_events(browser_stream: DataFrame, out_dir: str, checkpoint: st
         (df.groupBy("event_hour", "event_type").agg(F.count("*").alias("events"))
          .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}"))
 
-    return (new.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(write_counts).trigger(availableNow=True).start())
+    with state_on_disk(browser_stream.sparkSession):
+        return (new.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .foreachBatch(write_counts).trigger(availableNow=True).start())
 
 
 def hourly_events(spark: SparkSession, out_dir: str) -> DataFrame:

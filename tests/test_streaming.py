@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.operators import ingest as I
+from clickflow.operators.prepare import wide_events
 from clickflow.plans import layers as L
-from clickflow.sources.tables import read_lines
+from clickflow.sources.tables import Raw, read_lines, read_raw_tables
 from clickflow.sources.transports import DirectoryTransport
 from clickflow.streaming import raw_stream as ST
+from clickflow.streaming import wide_stream as W
 from tests.helpers import df_bag
 
 
@@ -94,3 +96,32 @@ def test_all_four_streams(spark, tables, scratch):
         cols = list(S.PAYLOAD_FIELDS[e])
         got = spark.read.parquet(wh.raw(e, "stream")).select(*cols)
         assert df_bag(got) == df_bag(I.decode_lines(lines, e).select(*cols))
+
+
+def test_wide_events_in_any_order_and_across_a_restart(spark, data_dir, scratch):
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+
+    def deliver(part):
+        """Add a third of each table, in no order; pages, devices and places come a part later."""
+        for e in S.ENTITIES:
+            mine = part if e == S.BROWSER else part - 1
+            (raw.get(e).where(F.pmod(F.xxhash64("*"), F.lit(3)) == mine).orderBy(F.xxhash64(S.LOADED_AT, S.KEYS[e]))
+             .repartition(2).write.mode("append").parquet(f"{scratch}/{e}"))
+
+    def run():
+        streams = Raw(*(spark.readStream.schema(S.raw_schema(e)).option("maxFilesPerTrigger", "1")
+                        .parquet(f"{scratch}/{e}") for e in S.ENTITIES))
+        for query in W.stream_wide_events(streams, f"{scratch}/wide", f"{scratch}/ck"):
+            query.awaitTermination()
+        return W.wide_events_now(spark, f"{scratch}/wide")
+
+    deliver(0)
+    first = run()
+    assert first.count() > 0 and first.where("page_url_path || device_type || geo_country != ''").isEmpty()
+    for part in (1, 2, 3):
+        deliver(part)
+    assert df_bag(run()) == df_bag(wide_events(raw))
+    written = len(glob.glob(f"{scratch}/wide/*/batch=*"))
+    assert df_bag(run()) == df_bag(wide_events(raw))
+    assert len(glob.glob(f"{scratch}/wide/*/batch=*")) == written
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
