@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickflow.operators.joins import join_split
 from clickflow.plans.workspace import store
 
 
@@ -17,14 +18,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least node around it."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = _least_neighbour(both).select("u", F.least("u", "low").alias("low"))
-    return (both.join(low, "u").where("v > u")
+    return (join_split(both, low, ["u"]).where("v > u")
             .select(F.col("v").alias("u"), F.col("low").alias("v")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
     low = _least_neighbour(links)
-    moved = (links.join(low, "u").where("v > low")
+    moved = (join_split(links, low, ["u"]).where("v > low")
              .select(F.col("v").alias("u"), F.col("low").alias("v")))
     return moved.unionByName(low.select("u", F.col("low").alias("v"))).distinct()
 
@@ -38,8 +39,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     The links are rewired towards the least node of each component until nothing changes,
     which takes a number of steps that grows with the logarithm of the graph's size. Every
-    step is aggregations and inner joins, so the links of a node with very many neighbours
-    are spread over tasks, and its result is stored in the shared folder.
+    step is aggregations and joins that can be split, so the links of a node with very many
+    neighbours are spread over tasks, and its result is stored in the shared folder.
     """
     links = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .where("u > v").distinct())

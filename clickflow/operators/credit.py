@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import event_time_utc
+from clickflow.operators.joins import join_split
 from clickflow.operators.prepare import CLEANED_PRELUDE_SQL
 from clickflow.plans.workspace import store
 
@@ -23,8 +24,7 @@ def attribute_purchases(browser: DataFrame, location: DataFrame, device: DataFra
     earlier hours, so a visitor with a large share of all events is never sorted in one task.
     """
     tagged = location.where(F.col("utm_source") != "").select(F.col("event_id").alias("tagged_id"), *TAGS)
-    known = device.where(F.col("user_domain_id") != "").select(
-        F.col("click_id").alias("known_click"), "user_domain_id")
+    known = device.where(F.col("user_domain_id") != "").select("click_id", "user_domain_id")
     events = browser.select("event_id", "click_id", (F.col("event_type") == "purchase").alias("bought"),
                             event_time_utc(F.col("event_timestamp")).alias("at"))
     usable = (F.col("click_id") != "") & F.col("at").isNotNull()
@@ -35,7 +35,7 @@ def attribute_purchases(browser: DataFrame, location: DataFrame, device: DataFra
     rows = store(
         events.join(tagged, F.col("event_id") == F.col("tagged_id"), "left")
         .where(F.col("bought") | is_touch)
-        .join(known, F.col("click_id") == F.col("known_click"), "left")
+        .transform(join_split, known, ["click_id"], "left")
         .select("event_id", "click_id", "bought", "at", visitor.alias("visitor"),
                 F.coalesce(F.floor(F.unix_seconds("at") / 3600), F.lit(0)).alias("hour"),
                 F.when(is_touch, F.struct("at", "event_id", *TAGS)).alias("touch")), "touches")

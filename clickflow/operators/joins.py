@@ -75,6 +75,18 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return matched.unionByName(unmatched.select(*left.columns, *nulls))
 
 
+def join_split(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join to an aggregate with one row per key, so that a hot key of ``left`` can be split.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
+    An aggregate by the join key is dealt out by that key already and would be joined in place.
+    Comparing the keys as a struct gives both sides a shuffle for this join.
+    """
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = F.struct(*keys) == F.struct(*(F.col(f"_{k}").alias(k) for k in keys))
+    return left.join(other, same, how).drop(*(f"_{k}" for k in keys))
+
+
 def join_device(browser: DataFrame, device: DataFrame, missing: str = EMPTY) -> DataFrame:
     """Every browser event with the device attributes of its click, one row per match."""
     d = joinable(device, "click_id", missing).select(

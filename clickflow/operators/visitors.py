@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import date_or_null, event_time_utc, utc_date
 from clickflow.operators.components import connected_components
+from clickflow.operators.joins import join_split
 
 GAP = "INTERVAL 30 MINUTES"
 
@@ -72,7 +73,8 @@ def ordered_funnel_daily(browser: DataFrame) -> DataFrame:
               .agg(F.min(when("pageview")).alias("viewed"), F.max(when("purchase")).alias("bought"))
               .where("viewed IS NOT NULL"))
     carts = (events.where("event_type = 'add_to_cart'").select("click_id", "event_time")
-             .join(clicks.select("click_id", "viewed"), "click_id").where("event_time >= viewed")
+             .transform(join_split, clicks.select("click_id", "viewed"), ["click_id"])
+             .where("event_time >= viewed")
              .groupBy("click_id").agg(F.min("event_time").alias("carted")))
     return (clicks.join(carts, "click_id", "left")
             .groupBy(utc_date(F.col("viewed")).alias("entry_date"))
@@ -96,6 +98,6 @@ def resolve_visitors(device: DataFrame) -> DataFrame:
     member = found.where("node LIKE 'k%'").select(F.expr("substr(node, 2)").alias("click_id"), "component")
     visitors = member.groupBy("component").agg(F.min("click_id").alias("visitor_id"),
                                                F.count("*").alias("clicks"))
-    return (clicks.join(member.join(visitors, "component").drop("component"), "click_id", "left")
+    return (clicks.join(join_split(member, visitors, ["component"]).drop("component"), "click_id", "left")
             .select("click_id", F.coalesce("visitor_id", "click_id").alias("visitor_id"),
                     F.coalesce("clicks", F.lit(1)).cast("long").alias("clicks")))

@@ -6,7 +6,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.operators.components import _large_star, _small_star, connected_components
 from clickflow.operators.joins import attribute_visits, join_device, left_join
+from clickflow.operators.visitors import ordered_funnel_daily
 from tests.helpers import df_bag
 
 SKEW_CONF = {
@@ -121,3 +123,28 @@ def test_hot_click_in_visit_attribution_is_split(spark, skew_conf):
                      *[F.coalesce(c, F.lit("")).alias(c) for c in
                        ("device_type", "os_name", "geo_country", "geo_region_name")]))
     assert df_bag(attribute_visits(small, browser, device, geo)) == df_bag(plain)
+
+
+def test_hot_node_in_connected_components_is_split(spark, skew_conf):
+    # Made-up links: a third of them end at one node.
+    links = spark.range(60000).select(
+        (F.col("id") + 10).alias("u"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") + 9).cast("long").alias("v"))
+    assert "skew=true" in final_plan(_large_star(links), whole_rows=True)
+    # Here the links that are rewired start at one node.
+    assert "skew=true" in final_plan(_small_star(links.select(
+        F.when(F.col("v") == 1, F.lit(10**9)).otherwise(F.col("u")).alias("u"), F.col("v") + F.col("u") % 97)
+        .toDF("u", "v")), whole_rows=True)
+    found = connected_components(links.where("u < 3000"), "u", "v")
+    assert {r.component for r in found.collect()} == {1}
+
+
+def test_hot_click_in_the_ordered_funnel_is_split(spark, skew_conf):
+    # Made-up events: a third belong to one click.
+    events = spark.range(90000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("probe")).otherwise(F.col("id").cast("string")).alias("click_id"),
+        F.col("id").cast("string").alias("event_id"),
+        F.when(F.col("id") % 2 == 0, F.lit("add_to_cart")).otherwise(F.lit("pageview")).alias("event_type"),
+        F.concat(F.lit("2024-03-01 10:00:00."), F.lpad(F.col("id").cast("string"), 6, "0")).alias("event_timestamp"))
+    assert "skew=true" in final_plan(ordered_funnel_daily(events), whole_rows=True)
+    assert ordered_funnel_daily(events).first().viewed == 30001
