@@ -99,6 +99,6 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix takes that gives its sources fixed weights."""
     sizes = read(spark, tables_dir, "documents").select(
         F.col("doc_id").alias("id"), "source", word_count("text").alias("size"))
-    return mixing.draw_copies(sizes).select(
+    return mixing.draw_copies(sizes.withColumn("preference", mixing.long_ones_first("size"))).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import chain, product, zip_longest
+from itertools import accumulate, chain, product, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,8 +57,7 @@ NAMED = [
 WORKS = ["program", "library", "software", "file"]
 
 #: Licence sentences and their identifiers. ``{...}`` stands for one of the listed values,
-#: which the identifier repeats, and ``<name>`` for any name of up to ``LONGEST_NAME``
-#: characters. Case, punctuation and line breaks do not matter.
+#: which the identifier repeats, and ``<name>`` for any name. Case, punctuation and line breaks do not matter.
 SENTENCES = [
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:", "mit-grant"),
     ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit-notice"),
@@ -130,15 +129,13 @@ RULES = [
       for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
 ]
 
-#: The longest name that stands for ``<name>``, in characters.
-LONGEST_NAME = 300
-
 SCHEMA = "doc_id long, licence string, start long, end long, statement string, sentences array<string>"
 
 #: A part of a sentence: up to a line break, or to a mark that white space or the end follows.
-#: The number, letter or ``o`` that begins a list item is a part of its own, held by the group.
-_PART = re.compile(r"([^\w\n]*(?:(?:\d{1,2}|[ivxIVX]{2,5}|[^\W\d_])[.)\]]|o)(?=\s)\s*)"
-                   r"|[^\n]*?(?:[.!?:](?=\s|$)|(?=\n)|$)\s*")
+_PART = re.compile(r"[^\n]*?(?:[.!?:](?=\s|$)|(?=\n)|$)\s*")
+#: The number, letter or ``o`` that begins a list item, and what may stand before it.
+_ITEM = re.compile(r"(?:(?:\d{1,2}|[ivxIVX]{2,5}|[^\W\d_])[.)\]]|o)(?=\s)\s*")
+_MARKS = re.compile(r"[^\w\n]*")
 _VALUES = re.compile(r"\{(.*?)\}")
 _NORMAL = re.compile(r"[^\W_]+")
 
@@ -164,6 +161,38 @@ def sentence_table(sentences: list[tuple[str, str]]) -> dict[str, str]:
     return table
 
 
+def text_parts(text: str) -> Iterator[tuple[int, int, bool]]:
+    """``(start, end, is_item)`` of the parts of a text; list numbers are parts of their own."""
+    at = word = 0
+    while at < len(text):
+        if at >= word:
+            word = _MARKS.match(text, at).end()
+        item = _ITEM.match(text, word)
+        end = (item or _PART.match(text, at)).end()
+        yield at, end, item is not None
+        at = end
+
+
+def named_clauses(words: str, starts: dict[int, int], before: str, after: str) -> dict[int, int]:
+    """Clauses ``before <name> after``: the part that each begins with, and the one that follows it.
+
+    ``words`` are the joined parts of a text and ``starts`` tells which part begins where. A name
+    may have any length: it reaches to the next known ending, from the last beginning before it.
+    """
+    if before not in words or after not in words:
+        return {}
+    begins = ((m.start(), False) for m in re.finditer(rf"\b{before} ", words) if m.start() in starts)
+    ends = ((m.end() + 1, True) for m in re.finditer(rf" {after}\b", words) if m.end() + 1 in starts)
+    clauses, begin = {}, None
+    for at, is_end in sorted(chain(begins, ends)):
+        if not is_end:
+            begin = at
+        elif begin is not None and at - begin > len(before) + len(after) + 3:
+            clauses[starts[begin]] = starts[at]
+            begin = None
+    return clauses
+
+
 def spdx_statements(text: str) -> Iterator[tuple]:
     """``(licence, start, end, statement, sentences)`` of each line with an SPDX expression."""
     for match in _SPDX.finditer(text):
@@ -181,39 +210,32 @@ class LicenceRules:
         self.with_names = [(*(normalise(part) for part in text.split("<name>")), name)
                            for text, name in sentences if "<name>" in text]
         self.rules = rules
-        self.beginnings = sorted({*self.table, *(before for before, _, _ in self.with_names)})
-
-    def identify(self, words: str) -> tuple[str | None, bool]:
-        """The identifier of a normalised sentence, and whether a known one may be longer."""
-        at = bisect_right(self.beginnings, words)
-        longer = at < len(self.beginnings) and self.beginnings[at].startswith(words)
-        if words in self.table:
-            return self.table[words], longer
-        for before, after, name in self.with_names:
-            if words.startswith(before):
-                spare = len(words) - len(before) - len(after) - 2
-                if 0 < spare <= LONGEST_NAME and words.endswith(f" {after}"):
-                    return name, False
-                longer |= spare < LONGEST_NAME
-        return None, longer
-
-    def known_sentences(self, text: str) -> Iterator[tuple[int, int, int, str]]:
-        """``(part, end, from, to, identifier)`` of each known sentence, in text order.
-
-        ``part`` counts parts that hold words; ``end`` is the part that follows, not counting
+        self.longest_rule = max((len(names) for names, _ in rules), default=0)
+        self.beginnings = sorted(self.table)
+
+    def known_sentences(self, text: str) -> Iterator[tuple[int, int, int, int, str]]:
+        """``(part, after, start, end, identifier)`` of each known sentence, in text order.
+
+        ``part`` counts parts that hold words; ``after`` is the part that follows, not counting
         the numbers and letters of list items. A sentence may run over several lines, so parts
         are joined for as long as a known sentence begins with them. The longest one is taken.
         """
-        parts = [(m.start(), m.end(), n, m[1]) for m in _PART.finditer(text) if (n := normalise(m[0]))]
+        parts = [(start, end, words, item) for start, end, item in text_parts(text)
+                 if (words := normalise(text[start:end]))]
+        starts = {start: i for i, start in enumerate(
+            accumulate((len(part[2]) + 1 for part in parts), initial=0))}
+        joined = " ".join(part[2] for part in parts)
+        named = [(named_clauses(joined, starts, before, after), name) for before, after, name in self.with_names]
         at = 0
         while at < len(parts):
-            found, joined = None, ""
+            found = next(((clauses[at], name) for clauses, name in named if at in clauses), None)
+            words = ""
             for end in range(at, len(parts)):
-                joined = f"{joined} {parts[end][2]}".lstrip()
-                name, longer = self.identify(joined)
-                if name:
-                    found = (end + 1, name)
-                if not longer:
+                words = f"{words} {parts[end][2]}".lstrip()
+                if words in self.table and not (found and found[0] > end):
+                    found = (end + 1, self.table[words])
+                next_one = bisect_right(self.beginnings, words)
+                if next_one == len(self.beginnings) or not self.beginnings[next_one].startswith(words):
                     break
             if found:
                 after = found[0]
@@ -238,10 +260,10 @@ class LicenceRules:
         at = 0
         while at < len(known):
             run = [known[at][4]]
-            for before, after in zip(known[at:], known[at + 1:]):
-                if before[1] != after[0]:
+            for i in range(at + 1, min(at + self.longest_rule, len(known))):
+                if known[i - 1][1] != known[i][0]:
                     break
-                run.append(after[4])
+                run.append(known[i][4])
             for names, licence in self.rules:
                 if tuple(run[:len(names)]) == names:
                     start, end = known[at][2], known[at + len(names) - 1][3]

@@ -49,7 +49,6 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_path: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         letters = re.findall(f"[ {_LETTERS}]", "".join(map(chr, range(256))))
         as_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str

@@ -17,7 +17,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.columns import free_name
 from clickflow.operators.components import connected_components
+from clickflow.operators.joins import join_split
 from clickflow.plans.workspace import store
 
 #: Seed of the 64-bit hash of a shingle.
@@ -137,6 +139,20 @@ def close_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.unionByName(_links_in_crowds(crowded)).distinct()
 
 
+def classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, root)`` for distinct fingerprints ``fp``: linked ones have the same ``root``."""
+    linked = connected_components(close_links(prints.select("fp"), max_bits), "a", "b")
+    return (prints.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+            .select("fp", F.coalesce("component", "fp").alias("root")))
+
+
+def _class_firsts(rows: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``(fp, root, least)``: the smallest ``first`` among all ``rows`` of each class."""
+    prints = store(rows.groupBy("fp").agg(F.min(first).alias("first")), "simhash-prints")
+    rooted = prints.join(classes(prints, max_bits), "fp")
+    return join_split(rooted, rooted.groupBy("root").agg(F.min("first").alias("least")), ["root"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(id_col, fingerprint, component_id)`` of every document.
@@ -151,23 +167,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = store(docs.select(F.col(id_col).alias("id"),
                              fingerprint_column(text_col, shingle_words).alias("fp")), "simhash")
-    prints = rows.groupBy("fp").agg(F.min("id").alias("first"))
-    classes = connected_components(close_links(prints.select("fp"), max_bits), "a", "b")
-    rooted = (prints.join(classes.withColumnRenamed("node", "fp"), "fp", "left")
-              .select("fp", "first", F.coalesce("component", "fp").alias("root")))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return (rows.join(named.select("fp", "component_id"), "fp")
-            .select(F.col("id").alias(id_col),
-                    F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+    named = _class_firsts(rows, F.col("id"), max_bits).select("fp", F.col("least").alias("component_id"))
+    return join_split(rows, named, ["fp"]).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the least id.
+    """``docs`` with one row of each group of near-duplicates: the one with the least ``doc_id``.
 
-    Rows that repeat both id and text count as one document. Rows without an id stay if one
-    of them is alone in its group, since they can't be told apart.
+    Of rows with that id one stays, and of a group without any id too. Rows are numbered for this
+    and stored, so that whole texts move only once, when the kept ones are picked.
     """
-    first = (near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-             .where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    row = free_name(docs, "row")
+    docs = store(docs.withColumn(row, F.monotonically_increasing_id()), "simhash-documents")
+    rows = store(docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row")).alias("first"),
+                             fingerprint_column("text", shingle_words).alias("fp")), "simhash")
+    kept = _class_firsts(rows, F.col("first"), max_bits).select(F.col("least.row").alias(row)).distinct()
+    return docs.join(kept, row, "left_semi").drop(row)

@@ -8,12 +8,16 @@ decides.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rules that one filter accepts. They are sent to every executor: about 200 bytes each.
+from clickflow.plans.workspace import store
+
+#: Rules in one trie. It is sent to every executor: about 200 bytes per rule.
 MAX_RULES = 1_000_000
 
 #: Decides URLs that no rule fits.
@@ -47,7 +51,7 @@ class UrlTrie:
             for rule in rules:
                 size += 1
                 if size > MAX_RULES:
-                    raise ValueError(f"more than {MAX_RULES} rules; apply them in several filters")
+                    raise ValueError(f"more than {MAX_RULES} rules: use tries_of")
                 host, slash, path = rule.partition("/")
                 node = self.root
                 for label in reversed(host.translate(str.maketrans(_UPPER, _LOWER)).split(".")):
@@ -78,6 +82,23 @@ class UrlTrie:
         return best
 
 
+def tries_of(allow: Iterable[str] = (), block: Iterable[str] = ()) -> Iterator[UrlTrie]:
+    """As many tries as any number of rules needs, at least one."""
+    rules = chain((("allow", rule) for rule in allow), (("block", rule) for rule in block))
+    part = list(islice(rules, MAX_RULES))
+    while True:
+        yield UrlTrie(*([rule for verdict, rule in part if verdict == v] for v in ("allow", "block")))
+        part = list(islice(rules, MAX_RULES))
+        if not part:
+            return
+
+
+def precedence(found: tuple[str | None, str | None]) -> tuple:
+    """The longest rule comes last, of equally long ones the longer host's, then a block."""
+    rule, verdict = found
+    return (rule is not None, len(rule or ""), (rule or "").partition("/")[0].count("."), verdict == "block")
+
+
 def host_of(url: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, ASCII letters lower-cased."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -89,23 +110,37 @@ def path_of(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def filter_urls(df: DataFrame, trie: UrlTrie, url_col: str = "url") -> DataFrame:
+def _look_up(shared: Broadcast, *columns: str) -> Column:
+    """What a trie finds for hosts and paths, unless an earlier rule goes before it."""
+
+    @F.pandas_udf("rule string, verdict string")
+    def look_up(urls: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for hosts, paths, *earlier in urls:
+            found = map(shared.value.longest, hosts, paths)
+            yield pd.DataFrame([max(pair, key=precedence) for pair in zip(found, zip(*earlier))],
+                               columns=["rule", "verdict"], dtype=object)
+
+    return look_up(*columns)
+
+
+def filter_urls(df: DataFrame, *tries: UrlTrie, url_col: str = "url") -> DataFrame:
     """``df`` with ``host``, ``path``, ``rule`` and ``verdict`` of each URL.
 
     A URL that is NULL or has no ``://`` has an empty host and path. No rule fits an empty
     host; then ``rule`` is NULL and the verdict is ``allow``. Columns of ``df`` with these
     names are replaced. Each row is judged by itself.
-    """
-    shared = df.sparkSession.sparkContext.broadcast(trie)
 
-    @F.pandas_udf("rule string, verdict string")
-    def look_up(urls: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for hosts, paths in urls:
-            yield pd.DataFrame(map(shared.value.longest, hosts, paths),
-                               columns=["rule", "verdict"], dtype=object)
-
-    host, path = host_of(url_col), path_of(url_col)
-    found = look_up(host, path)
-    return df.withColumns({
-        "host": host, "path": path, "rule": found["rule"],
-        "verdict": F.coalesce(found["verdict"], F.lit(DEFAULT_VERDICT))})
+    Of several tries the longest rule of all decides. They are used one after another and what
+    was found is stored in between, so that executors hold one at a time.
+    """
+    none = F.lit(None).cast("string")
+    out = df.withColumns({"host": host_of(url_col), "path": path_of(url_col)}).withColumns(
+        {"rule": none, "verdict": none})
+    for i, trie in enumerate(tries):
+        shared = df.sparkSession.sparkContext.broadcast(trie)
+        found = _look_up(shared, "host", "path", "rule", "verdict")
+        out = out.withColumns({"rule": found["rule"], "verdict": found["verdict"]})
+        if i + 1 < len(tries):
+            out = store(out, "url-verdicts")
+            shared.unpersist()
+    return out.withColumn("verdict", F.coalesce("verdict", F.lit(DEFAULT_VERDICT)))

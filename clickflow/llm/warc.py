@@ -11,14 +11,14 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.plans.workspace import store
 
-#: Records per archive file at most. An archive is read whole by one task: with pages of
-#: 100 KB that is 100 MB at a time.
+#: Records and payload bytes per archive file, at most. An archive is read whole by one task.
 RECORDS_PER_FILE = 1_000
+BYTES_PER_FILE = 256 << 20
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -79,12 +79,16 @@ def write_archives(pages: DataFrame, path: str, key_col: str = "page_id", url_co
     A NULL text is an empty payload; a NULL URL or key leaves its header out. Repeated rows
     give repeated records. Every record gets fresh headers, with ``date`` (default: now) as
     the capture time. Spark writes the files; a record ends in a line feed, which is what its
-    text writer puts after each row.
+    text writer puts after each row. The largest payload decides how many records a file takes.
     """
     date = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    seen = Observation()
     records = deduplicate(
         pages.select(F.col(key_col).alias("key"), F.col(url_col).alias("url"),
-                     F.coalesce(text_col, F.lit("")).alias("payload")), min_bytes)
+                     F.coalesce(text_col, F.lit("")).alias("payload"))
+        .observe(seen, F.max(F.octet_length("payload")).alias("largest")), min_bytes)
+    largest = 0 if pages.isEmpty() else seen.get["largest"]
+    per_file = BYTES_PER_FILE // max(largest, 1)
     revisit, digest = F.col("refers_to").isNotNull(), F.col("payload_digest")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _headers(
         ("Content-Type", "text/html; charset=utf-8"),
@@ -103,7 +107,7 @@ def write_archives(pages: DataFrame, path: str, key_col: str = "page_id", url_co
         ("Content-Length", F.octet_length("block"))), F.lit("\r\n"))
     (records.withColumn("block", block)
      .select(F.concat(head, F.col("block"), F.lit("\r\n\r")).alias("value"))
-     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("maxRecordsPerFile", max(1, min(RECORDS_PER_FILE, per_file))).text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple]:

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.llm import mixing, warc
 from clickflow.llm.sharding import assign_shards
@@ -34,6 +35,15 @@ def test_archives_round_trip(spark, scratch):
     assert rows[2].url is None and rows[3].url == "http://a/%0D%0AWARC-Type: x"
 
 
+def test_large_pages_make_more_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "BYTES_PER_FILE", 10_000)
+    pages = spark.createDataFrame([(i, None, "x" * 3000 + str(i)) for i in range(20)], PAGES).coalesce(1)
+    warc.write_archives(pages, f"{scratch}/large")
+    sizes = [os.path.getsize(f"{scratch}/large/{f}") for f in os.listdir(f"{scratch}/large") if f.startswith("part")]
+    assert len(sizes) == 7 and max(sizes) < 12_500
+    assert warc.read_archives(spark, f"{scratch}/large").count() == 20
+
+
 def test_small_payloads_repeated_rows_and_no_rows(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc"),
                                    (4, "u", "abc"), (None, None, "z")], PAGES)
@@ -62,12 +72,62 @@ def test_shards_are_contiguous_and_even(spark):
     assert assign_shards(df.limit(0), 7, "doc_id", "size").count() == 0
 
 
-def test_capped_targets():
-    assert mixing.capped_targets([100, 100, 100], [5, 2, 1], 1.5, 2) == pytest.approx(
-        [200, 500 / 3, 250 / 3])
-    assert mixing.capped_targets([10, 1000], [5, 2], 1.5, 2) == pytest.approx([20, 1495])
-    assert mixing.capped_targets([0, 0], [5, 2], 1.5, 2) == [0, 0]
-    assert mixing.capped_targets([], [], 1.5, 2) == []
+def capped_targets(sizes, weights, share, most):
+    """Targets by plain resharing, for sizes in the order of their sources."""
+    left, open_, targets = share * sum(sizes), set(range(len(sizes))), [0.0] * len(sizes)
+    while open_:
+        total = sum(weights[i % len(weights)] for i in open_)
+        for i in open_:
+            targets[i] = left * weights[i % len(weights)] / total
+        full = {i for i in open_ if targets[i] > most * sizes[i]}
+        for i in full:
+            targets[i] = most * sizes[i]
+        left -= sum(targets[i] for i in full)
+        open_ -= full
+        if not full:
+            break
+    return targets
+
+
+@pytest.mark.parametrize("share", [0.1, 1.5, 1.9, 3.0])
+def test_targets_equal_plain_resharing(spark, share):
+    names = ["", "Z", "a", "ab", "b", "é", "\uffee", "\U0001f600", None]  # by code point, NULL last
+    sizes = [3, 1000, 0, 70, 500, 40, 8, 900, 25]
+    rows = [(name, size, 0.5) for name, size in zip(names, sizes)][::-1]
+    found = {r.source: r.target for r in mixing.source_targets(
+        spark.createDataFrame(rows, "source string, size long, preference double"), share=share).collect()}
+    assert [found[name] for name in names] == pytest.approx(capped_targets(sizes, (5, 2, 1), share, 2.0))
+
+
+def test_draw_equals_a_plain_pareto_sample(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 30)
+    rows = [(i, "ab"[i % 2], i * 37 % 101, (i * 7 % 11) / 10) for i in range(700)]
+    frame = spark.createDataFrame(rows, "id long, source string, size long, preference double")
+    numbers = {r.id: ((r.h % 2 ** 64 >> 11) + 0.5) / 2 ** 53
+               for r in frame.select("id", F.xxhash64("id", F.lit(5)).alias("h")).collect()}
+    drawn = {r.id: r for r in mixing.draw_copies(frame, share=1.0, seed=5).collect()}
+    for source in "ab":
+        own = [r for r in rows if r[1] == source]
+        total, target = sum(r[2] for r in own), drawn[own[0][0]].target
+        ratio, liking = target / total, sum(r[2] * r[3] for r in own) / total
+        wanted = {r[0]: ratio + (r[3] - liking) * min(ratio, 2 - ratio) for r in own}
+        copies = {i: int(w) for i, w in wanted.items()}
+        left = target - sum(copies[r[0]] * r[2] for r in own)
+        rank = lambda r: (numbers[r[0]] / (1 - numbers[r[0]])) / (wanted[r[0]] % 1 / (1 - wanted[r[0]] % 1))
+        for r in sorted(own, key=rank):
+            if r[2] <= left:
+                copies[r[0]] += 1
+                left -= r[2]
+        assert {r[0]: drawn[r[0]].copies for r in own if r[2]} == {r[0]: copies[r[0]] for r in own if r[2]}
+
+
+def test_copies_match_their_probabilities(spark):
+    """Of many equal documents, each preference gets the share of copies that it asks for."""
+    docs = spark.range(40_000).select("id", F.lit("a").alias("source"), F.lit(10).cast("long").alias("size"),
+                                      (F.col("id") % 4 / 3).alias("preference"))
+    means = mixing.draw_copies(docs, share=0.6).groupBy((F.col("id") % 4).alias("k")).agg(
+        F.avg("copies").alias("mean")).orderBy("k").collect()
+    assert [r["mean"] for r in means] == pytest.approx([0.3, 0.5, 0.7, 0.9], abs=0.02)
 
 
 def test_mix_reaches_its_targets_and_repeats(spark, monkeypatch):
@@ -118,7 +178,7 @@ def test_mix_takes_documents_without_an_id(spark):
     assert sum(some.values()) == 20 and max(some.values()) == 1
 
 
-def test_pipeline_stages_handle_odd_documents(spark, scratch):
+def test_stages_handle_odd_documents(spark, scratch):
     """Made-up documents and labels, with NULLs, repeats and clashing column names."""
     pipeline = pytest.importorskip("corpus_pipeline")
     good = lambda i: " ".join(f"word{i * 100 + k}" for k in range(90)) + "."
