@@ -28,23 +28,28 @@ def _runs(df: DataFrame, keys: list[str], start: str, end: str, into: str) -> Da
             .withColumn(into, F.last("begins", ignorenulls=True).over(order)).drop("begins"))
 
 
-def sessions_by_gap(browser: DataFrame) -> DataFrame:
-    """Sessions per click, split by more than 30 minutes of inactivity.
+def session_starts(events: DataFrame) -> DataFrame:
+    """``(click_id, event_time, session_start)`` for every distinct time of every click.
 
-    Events are first joined into runs within each hour of a click, then runs into sessions. A
-    click has at most two runs per hour, so even one with a large share of all events is
-    small by the time that its whole history is put in order.
+    A session ends where its click is inactive for over 30 minutes. Events are first joined into
+    runs within each hour of a click, then runs into sessions. A click has at most two runs per
+    hour, so even one with a large share of all events is small by the time that its whole
+    history is put in order.
     """
-    events = timed_events(browser).withColumn("hour", F.date_trunc("hour", "event_time"))
-    times = events.select("click_id", "hour", "event_time").distinct()
+    times = events.select("click_id", F.date_trunc("hour", "event_time").alias("hour"), "event_time").distinct()
     times = _runs(times, ["click_id", "hour"], "event_time", "event_time", "run")
     runs = times.groupBy("click_id", "hour", "run").agg(F.max("event_time").alias("run_end"))
     runs = _runs(runs, ["click_id"], "run", "run_end", "session_start")
-    placed = (times.join(runs.select("click_id", "hour", "run", "session_start"),
-                         ["click_id", "hour", "run"])
-              .select("click_id", "event_time", "session_start"))
+    return (times.join(runs.select("click_id", "hour", "run", "session_start"),
+                       ["click_id", "hour", "run"])
+            .select("click_id", "event_time", "session_start"))
+
+
+def sessions_by_gap(browser: DataFrame) -> DataFrame:
+    """Sessions per click, split by more than 30 minutes of inactivity."""
+    events = timed_events(browser)
     return (events.select("click_id", "event_time", "event_id").distinct()
-            .join(placed, ["click_id", "event_time"])
+            .join(session_starts(events), ["click_id", "event_time"])
             .groupBy("click_id", "session_start")
             .agg(F.max("event_time").alias("session_end"),
                  F.count_distinct("event_id").alias("events"))

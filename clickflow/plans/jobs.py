@@ -20,12 +20,16 @@ from pyspark.sql import types as T
 from clickflow import schemas as S
 from clickflow.functions.columns import BAD_DATE
 from clickflow.operators import ingest as I
+from clickflow.operators.alarms import hourly_clicks, traffic_alarms
 from clickflow.operators.audiences import audience_overlap, campaign_audiences
 from clickflow.operators.arrivals import late_arrivals as _late_arrivals
 from clickflow.operators.credit import attribute_purchases as _attribute_purchases
 from clickflow.operators import joins as J
 from clickflow.operators import marts as M
 from clickflow.operators import prepare as P
+from clickflow.operators import page_paths as PP
+from clickflow.operators import spelling as SP
+from clickflow.operators import touches as TO
 from clickflow.operators import visitors as V
 from clickflow.operators.daily import campaign_daily as _campaign_daily
 from clickflow.operators.daily import daily_activity as _daily, daily_activity_by_continent as _by_continent
@@ -475,6 +479,29 @@ def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _attribute_purchases(r.browser, r.location, r.device)
 
 
+def credit_all_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases shared among all traffic sources on the way to them."""
+    r = read_raw_tables(spark, tables_dir)
+    return TO.credit_all_touches(r.browser, r.location, r.device)
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page sequences that many sessions share."""
+    return PP.frequent_page_paths(read_raw(spark, tables_dir, S.BROWSER), read_raw(spark, tables_dir, S.LOCATION))
+
+
+def hourly_traffic_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per country and hour against their usual level, with alarms."""
+    return traffic_alarms(hourly_clicks(read_raw(spark, tables_dir, S.BROWSER), read_raw(spark, tables_dir, S.GEO)))
+
+
+def tag_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event type and campaign tag with the spelling that most rows use."""
+    counts = SP.value_counts(read_raw(spark, tables_dir, S.BROWSER), ["event_type"]).unionByName(
+        SP.value_counts(read_raw(spark, tables_dir, S.LOCATION), ["utm_source", "utm_medium", "utm_campaign"]))
+    return SP.usual_spellings(store(counts, "tag_counts"))
+
+
 #: The dates over which campaigns are compared.
 AUDIENCE_DATES = (dt.date(2024, 1, 16), dt.date(2024, 3, 15))
 
