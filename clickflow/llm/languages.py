@@ -28,6 +28,9 @@ ALL_SPANS = 20_000
 SPAN_WORDS = 30
 SPAN_CHARS = 400
 
+#: Parts in which the documents of a language are ranked before all of it is.
+RANKED_PARTS = 256
+
 #: Spans joined to one training sequence, so that languages switch within it.
 JOINED_SPANS = 4
 
@@ -253,14 +256,12 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id") -> LanguageModel:
     """
     usable = (docs.where((F.col("lang") != "") & F.col("text").isNotNull() & ~held_out(id_col))
               .select(F.col(id_col).alias("id"), "lang", F.xxhash64(id_col).alias("draw"))
-              .where("id IS NOT NULL"))
-    # Twice as many as needed are ranked, not all documents of a language.
-    share = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
-    order = Window.partitionBy("lang").orderBy("draw", "id")
-    drawn = (usable.join(usable.groupBy("lang").agg(F.count("*").alias("docs")), "lang")
-             .where(share * F.col("docs") <= 2 * LANGUAGE_SPANS)
-             .withColumn("n", F.row_number().over(order))
-             .where(F.col("n") <= LANGUAGE_SPANS).orderBy("n", "draw").limit(ALL_SPANS))
+              .where("id IS NOT NULL").withColumn("part", F.pmod("draw", F.lit(RANKED_PARTS))))
+    # Parts of a language are ranked first, so no task meets all documents of one.
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("draw", "id")
+        usable = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= LANGUAGE_SPANS)
+    drawn = usable.orderBy("n", "draw").limit(ALL_SPANS)
     words = F.split("text", r"\s+")
     begin = F.pmod("draw", F.greatest(F.size("words") - SPAN_WORDS, F.lit(0)) + 1).cast("int") + 1
     spans = (docs.select(F.col(id_col).alias("id"), "text")

@@ -161,9 +161,9 @@ def draw_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with their own columns only.
 
-    Documents are measured in words, and long ones are preferred. ``options`` are those of ``draw_copies``. Every row is
-    drawn for itself, also if it repeats a ``doc_id``. Rows without one are drawn by their
-    place in ``docs``.
+    Documents are measured in words, and long ones are preferred. ``options`` are those of
+    ``draw_copies``. Every row is drawn for itself, also if it repeats a ``doc_id``. Rows without
+    one are drawn by their place in ``docs``.
     """
     row, repeats = free_name(docs, "row"), free_name(docs, "repeats")
     docs = store(docs.withColumn(row, F.monotonically_increasing_id()), "mixing-documents")
