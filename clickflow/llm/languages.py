@@ -28,8 +28,8 @@ ALL_SPANS = 20_000
 SPAN_WORDS = 30
 SPAN_CHARS = 400
 
-#: Parts in which the documents of a language are ranked before all of it is.
-RANKED_PARTS = 256
+#: Parts in which the documents of a language are ranked, one number of parts after the other.
+RANKED_PARTS = (256, 16, 1)
 
 #: Spans joined to one training sequence, so that languages switch within it.
 JOINED_SPANS = 4
@@ -256,10 +256,10 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id") -> LanguageModel:
     """
     usable = (docs.where((F.col("lang") != "") & F.col("text").isNotNull() & ~held_out(id_col))
               .select(F.col(id_col).alias("id"), "lang", F.xxhash64(id_col).alias("draw"))
-              .where("id IS NOT NULL").withColumn("part", F.pmod("draw", F.lit(RANKED_PARTS))))
-    # Parts of a language are ranked first, so no task meets all documents of one.
-    for keys in (["lang", "part"], ["lang"]):
-        order = Window.partitionBy(*keys).orderBy("draw", "id")
+              .where("id IS NOT NULL"))
+    # Small parts first: each larger one then gets 16 times LANGUAGE_SPANS rows at most.
+    for parts in RANKED_PARTS:
+        order = Window.partitionBy("lang", F.pmod("draw", F.lit(parts))).orderBy("draw", "id")
         usable = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= LANGUAGE_SPANS)
     drawn = usable.orderBy("n", "draw").limit(ALL_SPANS)
     words = F.split("text", r"\s+")
