@@ -125,6 +125,23 @@ def test_hot_click_in_visit_attribution_is_split(spark, skew_conf):
     assert df_bag(attribute_visits(small, browser, device, geo)) == df_bag(plain)
 
 
+def test_visits_without_a_click_are_joined_in_many_tasks(spark):
+    # Made-up tables: visits without an event match all device and geo rows without a click id.
+    location = spark.range(2000).selectExpr(
+        "concat('e', id) AS event_id", "'/p' AS page_url_path", "'s' AS utm_source", "'m' AS utm_medium",
+        "'c' AS utm_campaign")
+    browser = spark.createDataFrame([("e1", "k", "pageview")], "event_id string, click_id string, event_type string")
+    device = spark.range(30).selectExpr("'' AS click_id", "concat('t', id % 2) AS device_type", "'iOS' AS os_name")
+    geo = spark.range(20).selectExpr("'' AS click_id", "'US' AS geo_country", "concat('r', id % 3) AS geo_region_name")
+    got = attribute_visits(location, browser, device, geo)
+    per_task = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1 + 1999 * 30 * 20
+    assert max(per_task) < sum(per_task) / 10
+    pairs = {(r.device_type, r.geo_region_name): r["count"] for r in got.where("event_id = 'e7'").groupBy(
+        "device_type", "geo_region_name").count().collect()}
+    assert pairs == {(f"t{i}", f"r{k}"): 15 * n for i in range(2) for k, n in enumerate((7, 7, 6))}
+
+
 def test_hot_node_in_connected_components_is_split(spark, skew_conf):
     # Made-up links: a third of them end at one node.
     links = spark.range(60000).select(
