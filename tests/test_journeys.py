@@ -148,3 +148,18 @@ def test_page_paths_equal_all_stretches_of_all_sessions(spark, monkeypatch, one_
 
 def test_no_sessions_have_no_paths(spark):
     assert PP.frequent_page_paths(spark.createDataFrame([], BROWSER), spark.createDataFrame([], LOCATION)).isEmpty()
+
+
+def test_pages_of_a_session_carry_only_its_number(spark):
+    # Made-up views: two sessions of one click and one of another; /a directly repeated counts once.
+    views = [("e1", "k", "10:00", "/a"), ("e2", "k", "10:01", "/a"), ("e3", "k", "10:02", "/b"),
+             ("e4", "k", "12:00", "/c"), ("e5", "m", "10:00", "/a")]
+    browser = spark.createDataFrame([(e, c, f"2024-03-01 {t}:00", "pageview") for e, c, t, _ in views],
+                                    "event_id string, click_id string, event_timestamp string, event_type string")
+    location = spark.createDataFrame([(e, p) for e, _, _, p in views], "event_id string, page_url_path string")
+    pages = PP.session_pages(browser, location)
+    assert pages.dtypes == [("session", "bigint"), ("place", "bigint"), ("page", "string")]
+    found = {}
+    for r in pages.orderBy("place").collect():
+        found.setdefault(r.session, []).append(r.page)
+    assert sorted(found.values()) == [["/a"], ["/a", "/b"], ["/c"]]
