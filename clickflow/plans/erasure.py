@@ -11,6 +11,7 @@ from clickflow import schemas as S
 from clickflow.operators.joins import join_split
 from clickflow.plans.layers import Warehouse, cluster_by_key, raw_rows, scan_raw_layer, with_load_month
 from clickflow.plans.refresh import refresh_marts
+from clickflow.plans.workspace import store
 from clickflow.sources.tables import Raw
 
 
@@ -20,12 +21,17 @@ def without_visitors(raw: Raw, requests: DataFrame) -> Raw:
     Gone are their device rows, all rows of the clicks on these, and the page visits of those
     clicks' events. Other accounts or cookies on erased rows erase nothing more. An empty id
     names no one.
+
+    The ids to erase are stored first. So they are found once, and if they are few, they are sent
+    to the raw rows instead of all rows being shuffled.
     """
-    accounts = requests.where("user_custom_id != ''").select("user_custom_id").distinct()
+    accounts = store(requests.where("user_custom_id != ''").select("user_custom_id").distinct(), "erased_accounts")
     clicks = (raw.device.where("click_id != ''").join(accounts, "user_custom_id", "left_semi")
               .select("click_id").distinct())
+    clicks = store(clicks, "erased_clicks")
     events = (raw.browser.where("event_id != ''").join(clicks, "click_id", "left_semi")
               .select("event_id").distinct())
+    events = store(events, "erased_events")
     keep = lambda df, gone, key: join_split(df, gone, [key], "left_anti")
     return Raw(keep(raw.browser, clicks, "click_id"), keep(raw.location, events, "event_id"),
                keep(keep(raw.device, accounts, "user_custom_id"), clicks, "click_id"),

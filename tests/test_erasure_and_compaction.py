@@ -37,6 +37,16 @@ def test_erased_visitors_are_in_no_file_and_no_mart(spark, scratch):
     assert "k1" not in users and "k2" in users
 
 
+def test_few_erased_ids_shuffle_no_raw_rows(spark, capsys):
+    raw = raw_from_json(spark, {S.DEVICE: [{"click_id": "k1", "user_custom_id": "gone"}],
+                                S.BROWSER: [{"event_id": "e1", "click_id": "k1"}, {"event_id": "e2", "click_id": "k2"}]})
+    left = without_visitors(raw, spark.createDataFrame([("gone",)], "user_custom_id string"))
+    for entity in S.ENTITIES:
+        left.get(entity).explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+    assert [r.event_id for r in left.browser.collect()] == ["e2"]
+
+
 def test_compacted_table_keeps_its_rows_and_skips_files_for_either_key(spark, scratch):
     rng = random.Random(8)
     key = lambda: str(uuid.UUID(int=rng.getrandbits(128)))
