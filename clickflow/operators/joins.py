@@ -31,6 +31,9 @@ MODES = (EMPTY, NULL)
 WIDE_CLICK = 100
 CLICK_PARTS = 1000
 
+#: Bits of the filter that ``likely_matches`` sends to every task: a million rows of 64 bits at most.
+FILTER_BITS = 1 << 26
+
 
 def _check_mode(missing: str) -> None:
     if missing not in MODES:
@@ -80,6 +83,22 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return matched.unionByName(unmatched.select(*left.columns, *nulls))
 
 
+def likely_matches(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` that may have their ``column`` in ``keys``: all that do, and some that don't.
+
+    A join of two large tables shuffles both. Where most rows of one match nothing, this drops
+    most of these before the shuffle. Each key sets one bit, chosen by its hash, and rows whose
+    bit is not set are dropped where they are read. The rows of one key are kept or dropped together.
+    The bits have a fixed size, so with tens of millions of keys more rows without a match stay.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    bits = keys.where(F.col(column).isNotNull()).groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits"))
+    found = F.col(column).isNotNull() & (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return df.join(F.broadcast(bits), found, "left_semi")
+
+
 def join_split(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join to an aggregate with one row per key, so that a hot key of ``left`` can be split.
 

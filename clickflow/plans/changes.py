@@ -3,7 +3,8 @@
 A user's activity depends on the rows of that click alone, and a traffic source's metrics on the
 visits with its campaign tags. So the new rows tell which clicks and which campaigns to compute
 again. Distinct counts can't be corrected from the new rows by themselves, so these clicks and
-campaigns are computed from all of their rows, old and new.
+campaigns are computed from all of their rows, old and new. Rows of others are dropped where they
+are read, as far as ``likely_matches`` can tell, and not shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.operators import marts as M
-from clickflow.operators.joins import EMPTY
+from clickflow.operators.joins import EMPTY, likely_matches
 from clickflow.plans.layers import Warehouse, create_databases, publish_mart, switch_view
 from clickflow.plans.workspace import now_seconds, run_id, store
 from clickflow.sources.tables import Raw
@@ -32,14 +33,14 @@ def _keys(column: str, *frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (df.select(column) for df in frames)).distinct()
 
 
-def _events_of(browser: DataFrame, clicks: DataFrame) -> DataFrame:
-    return browser.join(clicks, "click_id", "left_semi").select("event_id")
+def _matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    return likely_matches(df, keys, column).join(keys, column, "left_semi")
 
 
 def touched_clicks(old: Raw, new: Raw) -> DataFrame:
     """Clicks whose activity new rows can change: their own rows or a page of their events."""
     pages = _keys("event_id", new.location)
-    visited = old.union(new).browser.join(pages, "event_id", "left_semi")
+    visited = _matching(old.browser, pages, "event_id")  # clicks of new events count anyway
     return _keys("click_id", new.browser, new.device, new.geo, visited)
 
 
@@ -55,22 +56,18 @@ def touched_tags(old: Raw, new: Raw) -> DataFrame:
     clicks = _keys("click_id", new.device, new.geo)
     if not clicks.where("click_id = ''").isEmpty():
         return tagged.select(TAGS).distinct()
-    events = _keys("event_id", new.location, new.browser, _events_of(everything.browser, clicks))
+    events = _keys("event_id", new.location, new.browser, _matching(everything.browser, clicks, "click_id"))
     return tagged.join(events, "event_id", "left_semi").select(TAGS).distinct()
 
 
-def rows_for(raw: Raw, browser: DataFrame, location: DataFrame | None = None) -> Raw:
-    """The rows that join with some browser events: their pages, devices and places.
+def rows_for_clicks(raw: Raw, clicks: DataFrame) -> Raw:
+    """All rows that decide the activity of some clicks, and those of some other clicks.
 
-    Pages are those of ``location`` if given, which may lack an event. Rows without a click id
-    are kept for these.
+    Each click has all of its browser events, devices and places here, or no browser event.
     """
-    if location is None:
-        location = raw.location.join(_keys("event_id", browser), "event_id", "left_semi")
-    blank = raw.browser.sparkSession.createDataFrame([("",)], "click_id string")
-    clicks = _keys("click_id", browser, blank)
-    return Raw(browser, location, raw.device.join(clicks, "click_id", "left_semi"),
-               raw.geo.join(clicks, "click_id", "left_semi"))
+    browser = likely_matches(raw.browser, clicks, "click_id")
+    return Raw(browser, likely_matches(raw.location, browser, "event_id"),
+               likely_matches(raw.device, clicks, "click_id"), likely_matches(raw.geo, clicks, "click_id"))
 
 
 def compare(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -102,14 +99,13 @@ def update_marts(spark: SparkSession, old: Raw, new: Raw, marts: dict[str, DataF
     clicks = store(touched_clicks(old, new), "touched_clicks")
     tags = store(touched_tags(old, new), "touched_tags")
 
-    users = rows_for(everything, everything.browser.join(clicks, "click_id", "left_semi"))
+    touched_users = clicks.withColumnRenamed("click_id", "user_id")
+    users = M.user_activity(rows_for_clicks(everything, clicks), EMPTY, clock)
     visits = everything.location.join(tags, TAGS, "left_semi")
-    events = everything.browser.join(_keys("event_id", visits), "event_id", "left_semi")
+    visited = Raw(everything.browser, visits, everything.device, everything.geo)
     rebuilt = {
-        "user_activity": (M.user_activity(users, EMPTY, clock),
-                          clicks.withColumnRenamed("click_id", "user_id")),
-        "traffic_source_metrics": (M.traffic_source_metrics(rows_for(everything, events, visits), EMPTY, clock),
-                                   tags),
+        "user_activity": (users.join(touched_users, "user_id", "left_semi"), touched_users),
+        "traffic_source_metrics": (M.traffic_source_metrics(visited, EMPTY, clock), tags),
     }
     paths, changes = {}, {}
     for name, (after, touched) in rebuilt.items():

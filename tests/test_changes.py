@@ -4,11 +4,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow import schemas as S
 from clickflow.operators import marts as M
 from clickflow.operators.joins import EMPTY
-from clickflow.plans.changes import GROUPS, update_marts
+from clickflow.plans.changes import GROUPS, rows_for_clicks, update_marts
 from clickflow.plans.layers import Warehouse
 from clickflow.sources.tables import Raw
 from tests.helpers import CLOCK, df_bag
@@ -64,3 +65,19 @@ def test_a_late_device_row_empties_a_group(spark, scratch):
     changes = update_marts(spark, old, new, built(old, CLOCK), Warehouse(scratch))["user_activity"]
     assert {(r.device_type, r.change, r.total_events) for r in changes.collect()} == {
         ("", "removed", None), ("Mobile", "added", 1)}
+
+
+def test_rows_of_other_clicks_are_dropped_where_they_are_read(spark, capsys):
+    text = lambda e: [F.lit("").alias(f) for f in S.raw_schema(e).names if f not in ("event_id", "click_id")]
+    ids = spark.range(3000).select(F.concat(F.lit("e"), "id").alias("event_id"),
+                                   F.concat(F.lit("c"), F.col("id") % 1000).alias("click_id"))
+    raw = Raw(*(ids.select(key, *text(e)) if e != S.BROWSER else ids.select("*", *text(e))
+                for e, key in S.KEYS.items()))
+    rows = rows_for_clicks(raw, spark.createDataFrame([("c7",), ("c8",), (None,)], "click_id string"))
+    for entity, key in S.KEYS.items():
+        df = rows.get(entity)
+        of_clicks = {"c7", "c8"} if key == "click_id" else {"e7", "e8", "e1007", "e1008", "e2007", "e2008"}
+        found = [r[0] for r in df.select(key).collect()]
+        assert of_clicks <= set(found) and len(found) < 20
+        df.explain()
+        assert f"hashpartitioning({key}" not in capsys.readouterr().out

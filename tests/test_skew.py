@@ -2,13 +2,16 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators.components import _large_star, _small_star, connected_components
 from clickflow.operators.joins import attribute_visits, join_device, left_join
+from clickflow.operators.marts import traffic_source_metrics
 from clickflow.operators.visitors import ordered_funnel_daily
+from clickflow.sources.tables import Raw
 from tests.helpers import df_bag
 
 SKEW_CONF = {
@@ -165,3 +168,21 @@ def test_hot_click_in_the_ordered_funnel_is_split(spark, skew_conf):
         F.concat(F.lit("2024-03-01 10:00:00."), F.lpad(F.col("id").cast("string"), 6, "0")).alias("event_timestamp"))
     assert "skew=true" in final_plan(ordered_funnel_daily(events), whole_rows=True)
     assert ordered_funnel_daily(events).first().viewed == 30001
+
+
+def test_traffic_sources_shuffle_only_events_with_a_tagged_visit(spark, skew_conf):
+    # Made-up rows: one event in a thousand has a UTM source.
+    event = F.concat(F.lit("e"), F.col("id")).alias("event_id")
+    browser = spark.range(20000).select(event, F.concat(F.lit("c"), F.col("id") % 500).alias("click_id"))
+    location = spark.range(20000).select(
+        event, F.lit("/").alias("page_url_path"), F.when(F.col("id") % 1000 == 0, "mail").otherwise("").alias("utm_source"),
+        F.lit("").alias("utm_campaign"), F.lit("").alias("utm_medium"))
+    nothing = lambda *cols: spark.createDataFrame([], ", ".join(f"{c} string" for c in cols))
+    mart = traffic_source_metrics(Raw(browser, location, nothing("click_id", "device_type"),
+                                      nothing("click_id", "geo_country")), with_updated_at=False)
+    assert [(r.visits, r.unique_users, r.conversions) for r in mart.collect()] == [(20, 1, 20)]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        mart.explain("formatted")
+    shuffled = [float(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", out.getvalue())]
+    assert shuffled and max(shuffled) < 200
