compact_raw_layer: one pass finds file counts and key ranges of each month

Symptom: Before a table was written anew, it was read three times: twice to count the rows and files of each month, once to find the ranges of its keys.
Evidence: Over sf0.1 the job read 1,571,717 rows, seven times the 224,531 rows of the four tables; two of these passes build the daily files that it starts from.
Fix: Row counts, file counts and key ranges now come from one aggregate by month, which compact_table returns. Each month has ranges of its own, so months whose ids grow with time get files of even size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2392 -> 857 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.55 GB, longest task 86 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 11535 -> 3791 s, shuffle 33.45 -> 33.44 GB, spill 0.00 -> 0.00 GB, read 21.90 -> 21.90 GB, longest task 136 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2298 -> 1081 s, shuffle 5.60 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 77 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -26,10 +26,11 @@ BITS = 6
 ROW_GROUP_BYTES = 16 << 20
 
 
-def partition_files(spark: SparkSession, table: str) -> DataFrame:
-    """``(load_month, row_count, files)`` of every partition that holds rows."""
+def partition_files(spark: SparkSession, table: str, *more: Column) -> DataFrame:
+    """``(load_month, row_count, files)`` of every partition that holds rows, and ``more`` aggregates."""
+    first_row = F.col("_metadata.row_index") == 0  # one in each file, also if several tasks read it
     return spark.table(table).groupBy(S.LOAD_MONTH).agg(
-        F.count("*").alias("row_count"), F.count_distinct("_metadata.file_path").alias("files"))
+        F.count("*").alias("row_count"), F.count_if(first_row).alias("files"), *more)
 
 
 def _leading(key: str) -> Column:
@@ -37,10 +38,15 @@ def _leading(key: str) -> Column:
     return F.conv(F.rpad(F.hex(F.substring(F.col(key).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long")
 
 
-def _range(key: str, cuts: list[int]) -> Column:
+def _cuts(key: str) -> Column:
+    """The numbers that cut the texts of a key into ranges."""
+    return F.percentile_approx(_leading(key), [i / 2 ** BITS for i in range(1, 2 ** BITS)])
+
+
+def _range(key: str, cuts: str) -> Column:
     """The number of the range that a text falls in: how many cuts are below it."""
     leading = _leading(key)
-    return F.size(F.filter(F.lit(cuts), lambda cut: cut < leading))
+    return F.size(F.filter(cuts, lambda cut: cut < leading))
 
 
 def _cell(ranges: list[str]) -> Column:
@@ -50,42 +56,47 @@ def _cell(ranges: list[str]) -> Column:
     return reduce(Column.__add__, bits)
 
 
-def arrange(rows: DataFrame, keys: list[str], files: DataFrame) -> DataFrame:
+def arrange(rows: DataFrame, keys: list[str], months: DataFrame, total: int) -> DataFrame:
     """``rows`` dealt out and sorted so that each file holds a small range of every key.
 
-    ``files`` has ``(load_month, files, first)``: how many files each month gets, and the number
-    of its first one when those of all months are counted from 0. Along the curve, rows that are
-    close have close values in all keys, so a look-up by any of them finds most files and row
-    groups out of range.
+    ``months`` has ``(load_month, files, first)`` and the cuts of each key as ``_cuts_<key>``: how
+    many files each month gets, and the number of its first one when the ``total`` files of all
+    months are counted from 0. Along the curve, rows that are close have close values in all keys,
+    so a look-up by any of them finds most files and row groups out of range.
     """
-    shares = [i / 2 ** BITS for i in range(1, 2 ** BITS)]
-    cuts = rows.agg(*(F.percentile_approx(_leading(k), shares).alias(k) for k in keys)).first()
     slot = F.floor(F.col("_cell") * F.col("files") / F.lit(2 ** (BITS * len(keys))))
-    total = files.agg(F.max(F.col("first") + F.col("files"))).first()[0]
-    return (rows.withColumns({f"_{k}": _range(k, cuts[k]) for k in keys})
+    return (rows.join(F.broadcast(months), S.LOAD_MONTH)
+            .withColumns({f"_{k}": _range(k, f"_cuts_{k}") for k in keys})
             .withColumn("_cell", _cell([f"_{k}" for k in keys]))
-            .join(F.broadcast(files), S.LOAD_MONTH)
             .repartitionById(total, (F.col("first") + slot).cast("int"))
             .sortWithinPartitions(S.LOAD_MONTH, "_cell", *keys).select(*rows.columns))
 
 
 def compact_table(spark: SparkSession, table: str, keys: list[str], folder: str,
-                  rows_per_file: int = ROWS_PER_FILE) -> None:
+                  rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge and arrange the files of every partition of ``table`` for look-ups by ``keys``.
 
     ``folder`` is new. No partition gets more files than it had. Rows are the same afterwards,
     repeated ones included. Loads into the table have to wait meanwhile.
+
+    Returns ``partition_files`` as they were before. One pass over the table finds these and the
+    ranges of the keys in each month, a second one writes it.
     """
-    months = partition_files(spark, table).collect()  # one row per month
-    if not months:
-        return
-    wanted = [min(m.files, -(-m.row_count // rows_per_file)) for m in months]
-    first = [0, *accumulate(wanted)]
-    files = spark.createDataFrame([(m[S.LOAD_MONTH], n, f) for m, n, f in zip(months, wanted, first)],
-                                  f"{S.LOAD_MONTH} int, files long, first long")
-    (arrange(spark.table(table), keys, files).write.mode("errorifexists")
+    cuts = [f"_cuts_{k}" for k in keys]
+    found = partition_files(spark, table, *(_cuts(k).alias(c) for k, c in zip(keys, cuts))).collect()  # one row per month
+    before = spark.createDataFrame([(m[S.LOAD_MONTH], m.row_count, m.files) for m in found],
+                                   f"{S.LOAD_MONTH} int, row_count long, files long")
+    if not found:
+        return before
+    wanted = [min(m.files, -(-m.row_count // rows_per_file)) for m in found]
+    *first, total = [0, *accumulate(wanted)]
+    months = spark.createDataFrame(
+        [(m[S.LOAD_MONTH], n, f, *(m[c] or [] for c in cuts)) for m, n, f in zip(found, wanted, first)],
+        f"{S.LOAD_MONTH} int, files long, first long, " + ", ".join(f"{c} array<long>" for c in cuts))
+    (arrange(spark.table(table), keys, months, total).write.mode("errorifexists")
      .option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(S.LOAD_MONTH).parquet(folder))
-    for month in months:
+    for month in found:
         partition = f"{S.LOAD_MONTH}={month[S.LOAD_MONTH]}"
         location = f"{folder}/{partition}".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET LOCATION '{location}'")
+    return before

@@ -75,3 +75,21 @@ def test_compacted_table_keeps_its_rows_and_skips_files_for_either_key(spark, sc
         wanted = Counter(getattr(r, column) for r in spark.table(table).collect())
         read = [sum(low <= value <= high for _, low, high in spans) for value in wanted]
         assert len(spans) > 20 and sum(read) / len(read) < 0.45 * len(spans)
+
+
+def test_months_with_ids_of_their_own_are_cut_evenly_in_one_pass(spark, scratch):
+    # Made-up ids that grow with time, and a last month without any.
+    rows = (spark.range(6000).select(
+        F.when(F.col("id") < 4000, F.format_string("%07d", "id")).alias("click_id"),
+        (F.lit(202401) + F.floor(F.col("id") / 2000)).cast("int").alias("load_month")))
+    table = f"clicks_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (click_id string, load_month int) USING parquet "
+              f"PARTITIONED BY (load_month) LOCATION '{scratch}/loads'")
+    rows.repartition(20).write.mode("append").partitionBy("load_month").parquet(f"{scratch}/loads")
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    before = compact_table(spark, table, ["click_id"], f"{scratch}/compacted", rows_per_file=500)
+    assert {tuple(r) for r in before.collect()} == {(202401 + i, 2000, 20) for i in range(3)}
+    per_file = spark.table(table).groupBy("load_month", "_metadata.file_path").count().collect()
+    assert Counter(r.load_month for r in per_file) == {202401: 4, 202402: 4, 202403: 1}
+    assert all(400 < r["count"] < 600 for r in per_file if r.load_month < 202403)
+    assert df_bag(spark.table(table)) == df_bag(rows)
