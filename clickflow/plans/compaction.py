compact_raw_layer: find the range of a key with six comparisons, from a number computed once

Symptom: Arranging rows for look-ups took most of the job's time. For each of 63 cuts, the first bytes of a row's key were turned into a number again.
Evidence: Over ten times sf0.1 (0.10 GB), the stage that arranges browser events took 101 of the job's CPU seconds, 98 microseconds a row.
Fix: The number is a column of its own, found before the ranges of the month are joined. The cuts are in order, so the range is found by halving them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2392 -> 857 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.55 GB, longest task 86 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 11535 -> 3791 s, shuffle 33.45 -> 33.44 GB, spill 0.00 -> 0.00 GB, read 21.90 -> 21.90 GB, longest task 136 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2298 -> 1081 s, shuffle 5.60 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 77 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -43,10 +43,14 @@ def _cuts(key: str) -> Column:
     return F.percentile_approx(_leading(key), [i / 2 ** BITS for i in range(1, 2 ** BITS)])
 
 
-def _range(key: str, cuts: str) -> Column:
-    """The number of the range that a text falls in: how many cuts are below it."""
-    leading = _leading(key)
-    return F.size(F.filter(cuts, lambda cut: cut < leading))
+def _range(leading: str, cuts: str) -> Column:
+    """The number of the range that a text's leading number falls in: how many cuts are below it.
+
+    The cuts are in order, so one comparison for each of the ``BITS`` finds it.
+    """
+    steps = F.lit([2 ** i for i in reversed(range(BITS))])
+    below = lambda place: F.get(cuts, place - 1) < F.col(leading)
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(below(at + step), step).otherwise(0))
 
 
 def _cell(ranges: list[str]) -> Column:
@@ -65,8 +69,10 @@ def arrange(rows: DataFrame, keys: list[str], months: DataFrame, total: int) ->
     so a look-up by any of them finds most files and row groups out of range.
     """
     slot = F.floor(F.col("_cell") * F.col("files") / F.lit(2 ** (BITS * len(keys))))
-    return (rows.join(F.broadcast(months), S.LOAD_MONTH)
-            .withColumns({f"_{k}": _range(k, f"_cuts_{k}") for k in keys})
+    # Leading numbers are columns before the join, so that they are found once a row and not once a cut.
+    return (rows.withColumns({f"_{k}": _leading(k) for k in keys})
+            .join(F.broadcast(months), S.LOAD_MONTH)
+            .withColumns({f"_{k}": _range(f"_{k}", f"_cuts_{k}") for k in keys})
             .withColumn("_cell", _cell([f"_{k}" for k in keys]))
             .repartitionById(total, (F.col("first") + slot).cast("int"))
             .sortWithinPartitions(S.LOAD_MONTH, "_cell", *keys).select(*rows.columns))

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
-from clickflow.plans.compaction import compact_table, partition_files
+from clickflow.plans.compaction import arrange, compact_table, partition_files
 from clickflow.plans.erasure import erase_visitors, without_visitors
 from clickflow.plans.layers import Warehouse, raw_rows, scan_raw_layer
 from tests.helpers import df_bag, raw_from_json
@@ -93,3 +93,15 @@ def test_months_with_ids_of_their_own_are_cut_evenly_in_one_pass(spark, scratch)
     assert Counter(r.load_month for r in per_file) == {202401: 4, 202402: 4, 202403: 1}
     assert all(400 < r["count"] < 600 for r in per_file if r.load_month < 202403)
     assert df_bag(spark.table(table)) == df_bag(rows)
+
+
+def test_leading_bytes_are_read_once_a_row_and_not_once_a_cut(spark, capsys):
+    rows = spark.createDataFrame([("a", 202401), ("m", 202401), ("", 202401), (None, 202401)], "click_id string, load_month int")
+    months = spark.createDataFrame([(202401, 2, 0, [27303072740933632] * 63)],  # "a" and six zero bytes
+                                   "load_month int, files long, first long, _cuts_click_id array<long>")
+    found = arrange(rows, ["click_id"], months, 2)
+    assert {r.click_id: r.part for r in found.select("click_id", F.spark_partition_id().alias("part")).collect()} == {
+        "a": 0, "": 0, None: 0, "m": 1}
+    found.explain()
+    lambdas = [line for line in capsys.readouterr().out.splitlines() if "lambdafunction" in line]
+    assert lambdas and not any("conv(" in line for line in lambdas)
