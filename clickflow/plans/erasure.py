@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import schemas as S
@@ -38,9 +38,9 @@ def without_visitors(raw: Raw, requests: DataFrame) -> Raw:
                keep(raw.geo, clicks, "click_id"))
 
 
-def _monthly(raw: Raw, name: str) -> DataFrame:
+def _monthly(raw: Raw) -> DataFrame:
     counts = [with_load_month(raw.get(e).select(S.LOADED_AT)).groupBy(F.lit(e).alias("entity"), S.LOAD_MONTH)
-              .agg(F.count("*").alias(name)) for e in S.ENTITIES]
+              .agg(F.count("*").alias("row_count")) for e in S.ENTITIES]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -55,11 +55,15 @@ def erase_visitors(spark: SparkSession, raw: Raw, requests: DataFrame, warehouse
     Returns rows erased and kept per table and load month.
     """
     left = without_visitors(raw, requests)
+    before = _monthly(raw).collect()  # one row per table and month
+    report = []
     for entity in S.ENTITIES:
-        (cluster_by_key(raw_rows(left.get(entity), entity), entity).write.mode("errorifexists")
-         .partitionBy(S.LOAD_MONTH).parquet(warehouse.raw(entity)))
-    stored = scan_raw_layer(spark, warehouse)
-    refresh_marts(spark, stored, warehouse)
-    kept = F.coalesce("kept", F.lit(0))
-    return (_monthly(raw, "before").join(_monthly(stored, "kept"), ["entity", S.LOAD_MONTH], "left")
-            .select("entity", S.LOAD_MONTH, (F.col("before") - kept).alias("erased"), kept.alias("kept")))
+        months = [m for m in before if m.entity == entity]
+        written = Observation()  # rows are counted as they are written, not read again for that
+        kept = [F.count_if(F.col(S.LOAD_MONTH) == m.load_month).alias(f"kept_{i}") for i, m in enumerate(months)]
+        rows = raw_rows(left.get(entity), entity).observe(written, F.count("*").alias("row_count"), *kept)
+        cluster_by_key(rows, entity).write.mode("errorifexists").partitionBy(S.LOAD_MONTH).parquet(warehouse.raw(entity))
+        counts = [written.get[f"kept_{i}"] for i in range(len(months))]
+        report += [(entity, m.load_month, m.row_count - n, n) for m, n in zip(months, counts)]
+    refresh_marts(spark, scan_raw_layer(spark, warehouse), warehouse)
+    return spark.createDataFrame(report, f"entity string, {S.LOAD_MONTH} int, erased long, kept long")

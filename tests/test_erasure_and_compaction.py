@@ -11,6 +11,7 @@ from clickflow import schemas as S
 from clickflow.plans.compaction import arrange, compact_table, partition_files
 from clickflow.plans.erasure import erase_visitors, without_visitors
 from clickflow.plans.layers import Warehouse, raw_rows, scan_raw_layer
+from clickflow.sources.tables import Raw
 from tests.helpers import df_bag, raw_from_json
 
 
@@ -37,6 +38,21 @@ def test_erased_visitors_are_in_no_file_and_no_mart(spark, scratch):
     assert "k1" not in users and "k2" in users
 
 
+def test_erasure_report_counts_rows_as_they_are_written(spark, scratch, capsys):
+    # One table loses all of its rows here, and one has none.
+    raw = raw_from_json(spark, {S.DEVICE: [{"click_id": "k1", "user_custom_id": "gone"}] * 2, S.GEO: [],
+                                S.BROWSER: [{"event_id": "e1", "click_id": "k1", "event_timestamp": "2024-01-05 10:00:00"},
+                                            {"event_id": "e2", "click_id": "k2", "event_timestamp": "2024-01-05 10:00:00"}],
+                                S.LOCATION: [{"event_id": "e2", "page_url_path": "/"}] * 3})
+    later = F.when(F.col("event_id") == "e2", F.lit("2024-05-01").cast("timestamp")).otherwise(F.col(S.LOADED_AT))
+    raw = Raw(raw.browser.withColumn(S.LOADED_AT, later), raw.location, raw.device, raw.geo)
+    report = erase_visitors(spark, raw, spark.createDataFrame([("gone",)], "user_custom_id string"), Warehouse(f"{scratch}/new"))
+    report.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    assert {tuple(r) for r in report.collect()} == {
+        (S.DEVICE, 202403, 2, 0), (S.BROWSER, 202403, 1, 0), (S.BROWSER, 202405, 0, 1), (S.LOCATION, 202403, 0, 3)}
+
+
 def test_few_erased_ids_shuffle_no_raw_rows(spark, capsys):
     raw = raw_from_json(spark, {S.DEVICE: [{"click_id": "k1", "user_custom_id": "gone"}],
                                 S.BROWSER: [{"event_id": "e1", "click_id": "k1"}, {"event_id": "e2", "click_id": "k2"}]})
